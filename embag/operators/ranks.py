@@ -90,3 +90,32 @@ def hash_order_rank(df: DataFrame, key: str, seed: int, rank_col: str = "rank")
         rank_col=rank_col,
     )
     return out.drop("__h")
+
+
+def running_totals(df: DataFrame, partition: Sequence[str], bucket: Column, order: Sequence[Column | str],
+                   values: Sequence[str], suffix: str = "_cum") -> DataFrame:
+    """Add inclusive running sums of ``values`` (and ``__cnt`` + suffix, a running count)
+    within each ``partition`` group in the order ``bucket, order``.
+
+    ``bucket`` must coarsen the order inside a group (every row of a lower bucket sorts
+    first). Totals per (group, bucket) form a small table whose prefix sums give each
+    bucket its starting totals; a window inside each bucket adds the rest. A group that
+    holds a large share of all rows is spread over its buckets instead of one task.
+    """
+    part = list(partition)
+    tmp = df.withColumn("__blk", bucket).withColumn("__one", F.lit(1).cast("bigint"))
+    cols = list(values) + ["__one"]
+    per_bucket = tmp.groupBy(*part, "__blk").agg(*(F.sum(c).alias(f"__b_{c}") for c in cols))
+    before = Window.partitionBy(*part).orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(
+        *part, "__blk",
+        *(F.coalesce(F.sum(f"__b_{c}").over(before), F.lit(0)).alias(f"__o_{c}") for c in cols),
+    )
+    within = Window.partitionBy(*part, "__blk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    ran = tmp.select("*", *(F.sum(c).over(within).alias(f"__w_{c}") for c in cols))
+    out = ran.join(offsets, part + ["__blk"], "inner")
+    named = {c: c + suffix for c in values}
+    named["__one"] = "__cnt" + suffix
+    out = out.select("*", *((F.col(f"__o_{c}") + F.col(f"__w_{c}")).alias(named[c]) for c in cols))
+    drop = ["__blk", "__one"] + [f"__{k}_{c}" for k in ("o", "w") for c in cols]
+    return out.drop(*drop)

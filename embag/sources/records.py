@@ -11,9 +11,12 @@ RESULT_SCHEMA = "acc double"
 METRIC_COLUMNS = ["run_id", "step", "name", "ordinal", "value"]
 
 
-def write_result_record(result: DataFrame, folder: str) -> str:
-    """Write evaluation results (at least ``acc``) as JSON records under ``folder``."""
-    result.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(folder)
+def write_result_record(result: DataFrame, folder: str, partitions: int | None = 1) -> str:
+    """Write evaluation results (at least ``acc``) as JSON records under ``folder``, one
+    line per model; a null accuracy is written as null. ``partitions=None`` keeps the
+    input's partitioning, for many results at once."""
+    out = result.coalesce(partitions) if partitions else result
+    out.write.mode("overwrite").option("ignoreNullFields", "false").json(folder)
     return folder
 
 
@@ -35,6 +38,36 @@ def log_metrics(df: DataFrame, step: str, folder: str, names: Sequence[str], ord
     return folder
 
 
+def read_existing(spark: SparkSession, folder: str, schema: str) -> DataFrame | None:
+    """The Parquet table at ``folder``, or None when nothing has been written there yet."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.schema(schema).parquet(folder)
+    except AnalysisException:
+        return None
+
+
+METRIC_SCHEMA = "run_id bigint, step string, name string, ordinal bigint, value double"
+METRIC_KEY = ["step", "name", "ordinal"]
+
+
+def append_metrics(rows: DataFrame, folder: str) -> str:
+    """Append metric rows whose ``(step, name, ordinal)`` is not in the table yet, so a
+    rerun of the same job appends nothing."""
+    spark = rows.sparkSession
+    rows = rows.select(*METRIC_COLUMNS).dropDuplicates(METRIC_KEY)
+    existing = read_existing(spark, folder, METRIC_SCHEMA)
+    if existing is not None:
+        rows = rows.join(existing.select(*METRIC_KEY), METRIC_KEY, "left_anti")
+    rows.write.mode("append").parquet(folder)
+    return folder
+
+
+def read_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(METRIC_SCHEMA).parquet(folder)
+
+
 def write_scores(scores: DataFrame, folder: str, mode: str = "append") -> str:
     """Write ``(Filename, Class)`` score rows as Parquet files under ``folder``."""
     scores.select("Filename", "Class").write.mode(mode).parquet(folder)
