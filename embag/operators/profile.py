@@ -12,13 +12,29 @@ from embag.operators.vocab import UNK_ID, build_vocab
 
 def text_length_stats(corpus: DataFrame, text_col: str = "text") -> DataFrame:
     """One row: ``n_rows``, ``n_tokens``, ``avg_len`` (integer mean, rounded down) and the
-    exact ``median_len`` (mean of the two middle values for an even count)."""
+    exact ``median_len`` (mean of the two middle values for an even count).
+
+    The median comes from the count of rows per length, a table as small as the number
+    of distinct lengths, so no task ever holds all lengths.
+    """
     lens = corpus.select(F.size(tokenize(text_col)).cast("bigint").alias("len"))
-    return lens.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.coalesce(F.sum("len"), F.lit(0)).cast("bigint").alias("n_tokens"),
-        F.when(F.count(F.lit(1)) > 0, F.floor(F.sum("len") / F.count(F.lit(1)))).cast("bigint").alias("avg_len"),
-        F.median("len").cast("double").alias("median_len"),
+    per_len = lens.groupBy("len").agg(F.count(F.lit(1)).alias("c"))
+    cum = per_len.select(
+        "len", "c", F.sum("c").over(Window.orderBy("len").rowsBetween(Window.unboundedPreceding, 0)).alias("cum")
+    )
+    n = F.sum("c").over(Window.partitionBy())
+    ranked = cum.select("len", "c", "cum", n.alias("n"))
+    lo = F.floor((F.col("n") + 1) / 2)
+    hi = F.floor(F.col("n") / 2) + 1
+
+    def at(r):
+        return F.min(F.when(F.col("cum") >= r, F.col("len")))
+
+    return ranked.agg(
+        F.coalesce(F.sum("c"), F.lit(0)).cast("bigint").alias("n_rows"),
+        F.coalesce(F.sum(F.col("len") * F.col("c")), F.lit(0)).cast("bigint").alias("n_tokens"),
+        F.floor(F.sum(F.col("len") * F.col("c")) / F.sum("c")).cast("bigint").alias("avg_len"),
+        ((at(lo) + at(hi)) / 2.0).cast("double").alias("median_len"),
     )
 
 

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from embag.functions import ngrams, text
 from embag.operators import encode as enc
 from embag.operators import profile, split, vocab
-from embag.session import job_dir, stable_key
+from embag.session import cut_lineage, job_dir, stable_key
 from embag.sources import corpus as src
 from embag.sources import dictionaries as dicts
+from embag.sources import records
+from embag.sources.dataset_bundle import read_dataset_bundle, write_dataset_bundle
 from embag.sources.tables import read_table, table_path
 from embag.sources.text_files import write_text_files
 
@@ -284,3 +286,65 @@ def export_scoring_folder(spark: SparkSession, data_dir: str, n: int = 100) -> D
     folder = write_text_files(texts.select(F.col("index").alias("name"), "text"), f"{out}/texts")
     back = spark.read.text(folder, wholetext=True)
     return back.select(text.file_name_of(F.col("_metadata.file_path")).alias("name"), F.col("value").alias("text"))
+
+
+# Dataset bundles -----------------------------------------------------------------------
+
+
+def dataset_rows(corpus_ordered: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(row_id, pos, text, label, label_id)`` of a corpus in file order; every label
+    must be in ``labels``."""
+    return enc.encode_labels(corpus_ordered.select("row_id", "pos", "text", "label"), labels, on_unknown="error").select(
+        "row_id", "pos", "text", "label", "label_id"
+    )
+
+
+def build_dataset_bundle(spark: SparkSession, data_dir: str, folder: str, vocab_size: int = VOCAB_SIZE) -> str:
+    """Write the corpus, its label index and vocabulary as a bundle and its length profile
+    next to it."""
+    ordered = ordered_corpus(spark, data_dir)
+    labels = vocab.build_label_index(ordered)
+    v = vocab.vocab_from_corpus(ordered, vocab_size)
+    write_dataset_bundle(dataset_rows(ordered, labels), labels, v, folder)
+    bundle = read_dataset_bundle(spark, folder)
+    profile.text_length_stats(bundle.rows).write.mode("overwrite").json(f"{folder}/length_stats")
+    return folder
+
+
+def prepared_bundle_dir(spark: SparkSession, data_dir: str) -> str:
+    return job_dir(spark, "prepare_dataset_bundle", stable_key(table_path(data_dir, "corpus_lines")))
+
+
+def prepare_dataset_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus as a dataset bundle; returns its rows as stored."""
+    folder = build_dataset_bundle(spark, data_dir, prepared_bundle_dir(spark, data_dir))
+    return read_dataset_bundle(spark, folder).rows.select("row_id", "text", "label", "label_id")
+
+
+def write_split_bundles(bundle_dir: str, spark: SparkSession, out: str, train_ratio: float = 0.7,
+                        validation_ratio: float = 0.1, seed: int = 0, random_split: bool = False) -> DataFrame:
+    """Split a dataset bundle into ``out/train``, ``out/validation`` and ``out/test`` bundles
+    carrying the same dictionaries, log each split's row count and return
+    ``(row_id, split)`` as written."""
+    split.check_ratios(train_ratio, validation_ratio)
+    bundle = read_dataset_bundle(spark, bundle_dir)
+    assigned = split.split_dataset(bundle.rows, "row_id", train_ratio, validation_ratio, seed, random_split).drop("rank")
+    assigned = cut_lineage(assigned)
+    for name in split.SPLITS:
+        write_dataset_bundle(assigned.where(F.col("split") == name), bundle.labels, bundle.vocab, f"{out}/{name}")
+    counts = split.split_counts(assigned.select("split"), train_ratio, validation_ratio)
+    records.log_metrics(
+        counts.groupBy().pivot("split", list(split.SPLITS) + ["total"]).agg(F.first("n")).select(
+            F.lit(0).cast("bigint").alias("run_id"), "*"),
+        "split", f"{out}/metrics", list(split.SPLITS) + ["total"],
+    )
+    parts = [read_dataset_bundle(spark, f"{out}/{name}").rows.select("row_id", F.lit(name).alias("split"))
+             for name in split.SPLITS]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def split_dataset_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prepared bundle split 70/10/20 into three bundles."""
+    bundle_dir = build_dataset_bundle(spark, data_dir, prepared_bundle_dir(spark, data_dir))
+    out = job_dir(spark, "split_dataset_bundles", stable_key(table_path(data_dir, "corpus_lines")))
+    return write_split_bundles(bundle_dir, spark, out)

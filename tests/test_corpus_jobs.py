@@ -33,6 +33,7 @@ CASES = [
     ("label_list_check", sql.LABEL_LIST_CHECK),
     ("label_file_roundtrip", sql.LABEL_FILE_ROUNDTRIP),
     ("vocab_file_roundtrip", sql.VOCAB_FILE_ROUNDTRIP),
+    ("prepare_dataset_bundle", sql.PREPARE_DATASET_BUNDLE),
 ]
 
 
@@ -46,3 +47,26 @@ def test_matches_reference_sql(spark, sf_small, name, query):
     "encode_labels", "label_list_check", "text_length_stats")], ids=lambda c: c if isinstance(c, str) else None)
 def test_matches_reference_sql_on_odd_rows(spark, sf_odd, name, query):
     assert_same_rows(getattr(jobs, name)(spark, sf_odd), duck(sf_odd), query)
+
+
+def test_split_bundles_have_exact_sizes_and_dictionaries(spark, sf_small):
+    from embag.sources.dataset_bundle import read_dataset_bundle
+    from embag.session import job_dir
+
+    rows = jobs.split_dataset_bundles(spark, sf_small)
+    got = {r.split: r.n for r in rows.groupBy("split").count().withColumnRenamed("count", "n").collect()}
+    want = {r.split: r.n for r in jobs.split_counts(spark, sf_small).collect() if r.split != "total"}
+    assert got == want
+    assert rows.count() == rows.select("row_id").distinct().count() == jobs.corpus_table(spark, sf_small).count()
+    out = job_dir(spark, "split_dataset_bundles", jobs.stable_key(jobs.table_path(sf_small, "corpus_lines")))
+    for name in ("train", "validation", "test"):
+        b = read_dataset_bundle(spark, f"{out}/{name}")
+        assert b.labels.count() == jobs.build_label_index(spark, sf_small).count()
+        assert b.vocab.count() == jobs.build_vocab(spark, sf_small).count()
+
+
+def test_split_rejects_bad_ratios(spark, tmp_path):
+    with pytest.raises(ValueError):
+        jobs.write_split_bundles(str(tmp_path), spark, str(tmp_path / "o"), train_ratio=0.8, validation_ratio=0.3)
+    with pytest.raises(ValueError):
+        jobs.write_split_bundles(str(tmp_path), spark, str(tmp_path / "o"), train_ratio=-0.1)
