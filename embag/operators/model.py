@@ -9,8 +9,8 @@ are looked up at every padded position and averaged over all ``max_len`` positio
 Weights are stored as rows ``(tensor, row, vec)``: tensor 0 word table ``[V, D]``,
 1 and 2 the n-gram tables ``[N, D]``, 3 ``W1 [H, 3D]``, 4 ``b1`` (one row), 5
 ``W2 [C, H]`` and 6 ``b2`` (one row). The size of a model is fixed by its parameters
-(vocabulary cap, bucket count, dimensions), never by the data it scores, so scoring
-broadcasts it once per worker after checking that size.
+(vocabulary cap, bucket count, dimensions), never by the data it scores; small models
+are broadcast, larger ones are read by each Python worker from shared storage.
 """
 
 from __future__ import annotations
@@ -157,15 +157,20 @@ def _matrix(col, length: int) -> np.ndarray:
     return np.asarray(flat, dtype=np.int64).reshape(-1, length)
 
 
-def score_features(features: DataFrame, arrays: dict[int, np.ndarray], spec: ModelSpec,
+def score_features(features: DataFrame, model, spec: ModelSpec,
                    keys: list[str], outputs: tuple[str, ...] = ("logits",)) -> DataFrame:
     """Add ``pooled`` and/or ``logits`` to padded features in one Arrow stage.
 
-    The weights are broadcast once and cached by each Python worker; rows are processed
-    in bounded chunks so memory does not grow with the batch size.
+    ``model`` is a dict of arrays (small models, broadcast) or a
+    :class:`~embag.sources.model_store.ModelSource`; each Python worker loads the model
+    once. Rows are processed in bounded chunks so memory does not grow with the batch
+    size.
     """
+    from embag.sources.model_store import ModelSource
+
     spark = features.sparkSession
-    bc = spark.sparkContext.broadcast(arrays)
+    source = model if isinstance(model, ModelSource) else ModelSource(arrays=model)
+    source.prepare(spark)
     length = spec.max_len
     key_fields = [features.schema[k] for k in keys]
     out_fields = list(key_fields)
@@ -176,7 +181,7 @@ def score_features(features: DataFrame, arrays: dict[int, np.ndarray], spec: Mod
     def run(batches):
         import pyarrow as pa
 
-        w = bc.value
+        w = source.load()
         for batch in batches:
             n = batch.num_rows
             if n == 0:

@@ -25,10 +25,13 @@ def text_features(df: DataFrame, vocab: DataFrame, spec: ModelSpec, key: str, te
     )
 
 
-def logits_of(features: DataFrame, weights: DataFrame, spec: ModelSpec, keys: list[str],
+def logits_of(features: DataFrame, weights, spec: ModelSpec, keys: list[str],
               outputs: tuple[str, ...] = ("logits",)) -> DataFrame:
-    """Forward pass with the weights broadcast once (their size is checked first)."""
-    return score_features(features, weights_to_numpy(weights, spec), spec, keys, outputs)
+    """Forward pass. ``weights`` is a weight table (gathered and broadcast after its size
+    is checked) or a model source that workers load from storage."""
+    if isinstance(weights, DataFrame):
+        weights = weights_to_numpy(weights, spec)
+    return score_features(features, weights, spec, keys, outputs)
 
 
 def predict(logits_df: DataFrame, labels: DataFrame | None = None, n_classes: int | None = None,

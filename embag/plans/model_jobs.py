@@ -129,7 +129,7 @@ def evaluate_bundle(bundle: ModelBundle, corpus: DataFrame) -> DataFrame:
 
     feats = corpus_features(corpus, bundle.vocab, bundle.labels, bundle.spec.max_len, bundle.spec.ngram_size,
                             vocab_size=bundle.spec.n_words, on_unknown="error")
-    scored = predict(logits_of(feats, bundle.weights, bundle.spec, ["row_id", "label_id"]))
+    scored = predict(logits_of(feats, bundle.model_source(), bundle.spec, ["row_id", "label_id"]))
     return metrics.evaluate(scored)
 
 
@@ -168,11 +168,11 @@ def featurize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_documents(docs: DataFrame, bundle: ModelBundle, key: str = "path") -> DataFrame:
     """``(Filename, Class)`` for every document, featurized with the bundle's settings."""
     feats = text_features(docs, bundle.vocab, bundle.spec, key)
-    scored = predict(logits_of(feats, bundle.weights, bundle.spec, [key]), bundle.labels, bundle.spec.n_classes)
+    scored = predict(logits_of(feats, bundle.model_source(), bundle.spec, [key]), bundle.labels, bundle.spec.n_classes)
     return scored.select(F.col(key).alias("Filename"), F.col("class").alias("Class"))
 
 
-def _saved_fixture(spark: SparkSession, data_dir: str, job: str) -> ModelBundle:
+def saved_fixture(spark: SparkSession, data_dir: str, job: str) -> ModelBundle:
     model_dir = job_dir(spark, job, stable_key(table_path(data_dir, "corpus_lines"))) + "/model"
     save_model_bundle(fixture_bundle(spark, data_dir), model_dir)
     return load_model_bundle(spark, model_dir)
@@ -183,7 +183,7 @@ def score_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return them as written."""
     from embag.sources.records import write_scores
 
-    bundle = _saved_fixture(spark, data_dir, "score_documents_job")
+    bundle = saved_fixture(spark, data_dir, "score_documents_job")
     out = job_dir(spark, "score_documents_job", stable_key(table_path(data_dir, "score_docs"))) + "/scores"
     write_scores(score_documents(read_text_files(spark, data_dir), bundle), out, mode="overwrite")
     return spark.read.parquet(out)
@@ -199,7 +199,7 @@ def union_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score even and odd document ids in two runs, then read both outputs as one table."""
     from embag.sources.records import read_scores, write_scores
 
-    bundle = _saved_fixture(spark, data_dir, "union_scores")
+    bundle = saved_fixture(spark, data_dir, "union_scores")
     base = job_dir(spark, "union_scores", stable_key(table_path(data_dir, "score_docs")))
     files = read_table(spark, data_dir, "score_docs")
     for name, parity in (("even", 0), ("odd", 1)):

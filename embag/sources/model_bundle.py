@@ -26,6 +26,16 @@ class ModelBundle:
     vocab: DataFrame
     labels: DataFrame
     spec: ModelSpec
+    # Folder of the stored weight table, when the bundle was loaded from storage.
+    weights_path: str | None = None
+
+    def model_source(self):
+        """What scoring needs to load the weights: the stored table when there is one."""
+        if self.weights_path is None:
+            return self.weights
+        from embag.sources.model_store import ModelSource
+
+        return ModelSource(weight_folder=self.weights_path, shapes=self.spec.shapes())
 
 
 def save_model_bundle(bundle: ModelBundle, folder: str) -> str:
@@ -51,4 +61,5 @@ def load_model_bundle(spark: SparkSession, folder: str) -> ModelBundle:
         vocab=read_vocab_file(spark, f"{folder}/word_to_index.json"),
         labels=read_label_file(spark, f"{folder}/label.txt"),
         spec=read_params(spark, folder),
+        weights_path=f"{folder}/{WEIGHTS_DIR}",
     )
