@@ -80,3 +80,25 @@ def log_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = run_metric_rows(loss_log(spark, data_dir), eval_results(spark, data_dir))
     records.append_metrics(rows, f"{out}/metrics")
     return records.read_metrics(spark, f"{out}/metrics")
+
+
+def promote_best_model(results: DataFrame, models_root: str, publish_dir: str) -> DataFrame:
+    """Pick the best evaluated model, publish its whole bundle (weights, label file,
+    vocabulary and its own feature parameters) to ``publish_dir``, record which result
+    was promoted and log its accuracy. Returns the winner row; rerunning with the same
+    input publishes the same bundle."""
+    from embag.sources.model_bundle import load_model_bundle, save_model_bundle
+
+    spark = results.sparkSession
+    winner = selection.select_best_model(results).select("result_id", "run_id", "acc", "model_dir")
+    row = winner.first()
+    if row is None:
+        return winner
+    source = f"{models_root.rstrip('/')}/{row['model_dir'].strip('/')}"
+    save_model_bundle(load_model_bundle(spark, source), f"{publish_dir}/model")
+    winner.withColumn("source", F.lit(source)).write.mode("overwrite").json(f"{publish_dir}/promoted")
+    records.log_metrics(winner.select("run_id", F.col("acc").alias("Accuracy"), "result_id"), "promotion",
+                        f"{publish_dir}/metrics", ["Accuracy"], ordinal="result_id")
+    return spark.read.json(f"{publish_dir}/promoted", schema="result_id bigint, run_id bigint, acc double, "
+                                                              "model_dir string").select(
+        "result_id", "run_id", "acc", "model_dir")

@@ -78,3 +78,7 @@ UNION ALL
 SELECT run_id, 'evaluation', 'Accuracy', result_id, acc FROM eval_results WHERE acc IS NOT NULL
 UNION ALL
 SELECT run_id, 'evaluation', 'CrossEntropyLoss', result_id, loss FROM eval_results WHERE loss IS NOT NULL"""
+
+COMPARE_AND_PROMOTE = f"""
+SELECT result_id, run_id, acc, model_dir FROM eval_results
+WHERE acc IS NOT NULL AND NOT isnan(acc) {WINNER_ORDER} LIMIT 1"""
