@@ -94,6 +94,24 @@ def fixture_weights(spark: SparkSession, spec: ModelSpec) -> DataFrame:
     return out
 
 
+def fixture_arrays(spec: ModelSpec) -> dict[int, np.ndarray]:
+    """The arrays of :func:`fixture_weights`, computed directly from the same closed form
+    (exact int64 arithmetic, then sixteenths), for scoring without gathering a table."""
+    out = {}
+    for t, (rows, cols) in spec.shapes().items():
+        if t in (4, 6):
+            out[t] = np.zeros((rows, cols), dtype=np.float32)
+            continue
+        r = np.arange(rows, dtype=np.int64)[:, None]
+        c = np.arange(cols, dtype=np.int64)[None, :]
+        v = ((r + 1) * (c + 3) * 7919 + r * r * 31 + t * 101) % 1009 % 23 - 11
+        arr = (v / 16.0).astype(np.float32)
+        if t == 0:
+            arr[0] = 0.0
+        out[t] = arr
+    return out
+
+
 def weights_to_numpy(weights: DataFrame, spec: ModelSpec, limit: int = MODEL_BROADCAST_LIMIT) -> dict[int, np.ndarray]:
     """Gather the weight table into float32 arrays of the spec's shapes.
 

@@ -11,16 +11,34 @@ PAD, UNK = "[PAD]", "[UNK]"
 PAD_ID, UNK_ID = 0, 1
 RESERVED = [(PAD, PAD_ID), (UNK, UNK_ID)]
 
-# Packs (row position, token position) into one exact sortable number. Token positions
-# are below 2^31 because Spark arrays are, and decimal(38,0) holds row positions up to
-# 10^28, so first occurrences aggregate with a hash aggregate instead of a sort.
+# First occurrences are ordered by one exact decimal(38,0) key packing (file rank, line
+# number, token position): ``(file_rank * 2^40 + line_no) * 2^31 + tpos``. Token
+# positions are below 2^31 because Spark arrays are, line numbers below 2^40, and the
+# key stays below 10^38 for up to 2^55 files, so first occurrences aggregate with a hash
+# aggregate (decimal buffers are mutable) instead of a sort over all tokens.
 _POS_SHIFT = 2**31
+_LINE_SHIFT = 2**40
 
 
 def occurrence_key(row_pos: str = "pos", token_pos: str = "tpos"):
     return (F.col(row_pos).cast("decimal(38,0)") * F.lit(_POS_SHIFT) + F.col(token_pos)).cast("decimal(38,0)")
 
 
+def file_ranks(corpus: DataFrame, file_col: str = "file_name") -> DataFrame:
+    """``(file_name, file_rank)``: distinct files numbered in name order. The table has one
+    row per file, so its numbering pass is small."""
+    files = corpus.select(file_col).distinct()
+    return files.select(file_col, (F.row_number().over(Window.orderBy(file_col)) - 1).cast("bigint").alias("file_rank"))
+
+
+def with_line_order_key(corpus: DataFrame, file_col: str = "file_name", line_col: str = "line_no",
+                        out: str = "pos") -> DataFrame:
+    """Add ``out``: a number that orders rows as (file name, line number), not a dense rank."""
+    ranked = corpus.join(file_ranks(corpus, file_col), file_col, "inner")
+    key = (F.col("file_rank").cast("decimal(38,0)") * F.lit(_LINE_SHIFT) + F.col(line_col)).cast("decimal(38,0)")
+    return ranked.withColumn(out, key).drop("file_rank")
+
+
 def build_label_index(corpus: DataFrame, label_col: str = "label") -> DataFrame:
     """``(label_id, label)``: distinct labels numbered from 0 in code point order.
 
@@ -41,13 +59,17 @@ def token_occurrences(ordered_corpus: DataFrame, text_col: str = "text", max_len
     return ordered_corpus.select("row_id", "pos", F.posexplode(tokens).alias("tpos", "word"))
 
 
-def word_counts(ordered_corpus: DataFrame, text_col: str = "text") -> DataFrame:
+def word_counts(corpus: DataFrame, text_col: str = "text") -> DataFrame:
     """``(word, n, first_row, first_pos, first_key)`` over untruncated texts.
 
-    ``ordered_corpus`` carries ``row_id`` and the file-order position ``pos``.
-    ``first_key`` orders first occurrences (file order, then position in the row).
+    ``corpus`` carries ``row_id`` and either ``pos`` (a number ordering rows in file
+    order) or ``file_name`` and ``line_no``, from which such a number is derived without
+    ranking every row. ``first_key`` orders first occurrences (file order, then position
+    in the row).
     """
-    occ = token_occurrences(ordered_corpus, text_col).withColumn("key", occurrence_key())
+    if "pos" not in corpus.columns:
+        corpus = with_line_order_key(corpus)
+    occ = token_occurrences(corpus, text_col).withColumn("key", occurrence_key())
     agg = occ.groupBy("word").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("key").alias("first_key"),

@@ -38,7 +38,7 @@ def ordered_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corpus_vocab(spark: SparkSession, data_dir: str, vocab_size: int = VOCAB_SIZE) -> DataFrame:
-    return vocab.vocab_from_corpus(ordered_corpus(spark, data_dir), vocab_size)
+    return vocab.vocab_from_corpus(corpus_table(spark, data_dir), vocab_size)
 
 
 def corpus_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,10 +73,12 @@ def ingest_labeled_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     report; return the corpus table as stored. Reruns overwrite the same folder with the
     same rows."""
     out = job_dir(spark, "ingest_labeled_corpus", stable_key(table_path(data_dir, "corpus_lines")))
-    lines = lines_table(spark, data_dir)
-    src.labeled_corpus(lines).write.mode("overwrite").parquet(f"{out}/corpus")
-    src.quarantined_lines(lines).write.mode("overwrite").parquet(f"{out}/quarantine")
-    src.line_report(lines).write.mode("overwrite").parquet(f"{out}/report")
+    # One pass reads, de-duplicates and classifies the lines; the three outputs are
+    # written from that checkpoint instead of re-reading the raw lines three times.
+    classified = cut_lineage(src.classify_lines(lines_table(spark, data_dir)))
+    src.corpus_of(classified).write.mode("overwrite").parquet(f"{out}/corpus")
+    src.quarantine_of(classified).write.mode("overwrite").parquet(f"{out}/quarantine")
+    src.report_of(classified).write.mode("overwrite").parquet(f"{out}/report")
     return spark.read.parquet(f"{out}/corpus")
 
 
@@ -95,7 +97,7 @@ def build_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of every token and its first occurrence in file order."""
-    return vocab.word_counts(ordered_corpus(spark, data_dir)).drop("first_key")
+    return vocab.word_counts(corpus_table(spark, data_dir)).drop("first_key")
 
 
 def build_vocab(spark: SparkSession, data_dir: str, vocab_size: int = VOCAB_SIZE) -> DataFrame:
@@ -253,7 +255,7 @@ def oov_rate_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vocab_coverage_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token coverage at vocabulary sizes 1,000 to 50,000."""
-    counts = vocab.word_counts(ordered_corpus(spark, data_dir))
+    counts = vocab.word_counts(corpus_table(spark, data_dir))
     return profile.vocab_coverage_curve(counts)
 
 

@@ -42,7 +42,7 @@ def scored_corpus(spark: SparkSession, data_dir: str, outputs=("logits",)) -> Da
     logits (and pooled), pred."""
     b = fixture_bundle(spark, data_dir)
     feats = _corpus_features(spark, data_dir, b)
-    scored = logits_of(feats, b.weights, b.spec, ["row_id", "label_id"], outputs)
+    scored = logits_of(feats, model.fixture_arrays(b.spec), b.spec, ["row_id", "label_id"], outputs)
     return predict(scored)
 
 
@@ -63,7 +63,7 @@ def predict_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted class id and label of every corpus sample."""
     b = fixture_bundle(spark, data_dir)
     feats = _corpus_features(spark, data_dir, b)
-    scored = logits_of(feats, b.weights, b.spec, ["row_id"])
+    scored = logits_of(feats, model.fixture_arrays(b.spec), b.spec, ["row_id"])
     return predict(scored, b.labels, b.spec.n_classes).select("row_id", "pred", "class")
 
 
@@ -213,5 +213,5 @@ def score_corpus_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     b = fixture_bundle(spark, data_dir)
     texts = cj.first_texts(cj.corpus_table(spark, data_dir), None)
     feats = text_features(texts, b.vocab, b.spec, "index")
-    scored = predict(logits_of(feats, b.weights, b.spec, ["index"]), b.labels, b.spec.n_classes)
+    scored = predict(logits_of(feats, model.fixture_arrays(b.spec), b.spec, ["index"]), b.labels, b.spec.n_classes)
     return scored.select("index", F.col("class").alias("Class"))

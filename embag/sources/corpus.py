@@ -24,13 +24,15 @@ from embag.operators.ranks import exact_rank, file_order_rank
 LINE_COLUMNS = ["line_id", "file_name", "line_no", "line"]
 
 
-def distinct_lines(lines: DataFrame, key: str = "line_id") -> DataFrame:
-    """One row per line id. Copies are identical, so any copy may stand for the line.
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """One row per line id. Rows sharing a line id are identical copies, so dropping
+    repeated whole rows keeps exactly one row per id.
 
-    The de-duplication aggregates map-side first, so a line delivered many times
-    collapses before the shuffle.
+    Distinct whole rows run as a hash aggregate that combines map-side, so a line
+    delivered many times collapses before the shuffle (a ``dropDuplicates`` on the id
+    alone would keep the string columns in a sort-based aggregate).
     """
-    return lines.select(*LINE_COLUMNS).dropDuplicates([key])
+    return lines.select(*LINE_COLUMNS).distinct()
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -59,28 +61,23 @@ def parse_text_label(lines: DataFrame) -> DataFrame:
     )
 
 
-def labeled_corpus(lines: DataFrame) -> DataFrame:
-    """``(row_id, file_name, line_no, text, label)`` for every line that parses."""
-    return (
-        classify_lines(lines)
-        .where(F.col("status") == "kept")
-        .select(F.col("line_id").alias("row_id"), "file_name", "line_no", "text", "label")
+def corpus_of(classified: DataFrame) -> DataFrame:
+    """``(row_id, file_name, line_no, text, label)`` of classified lines that parse."""
+    return classified.where(F.col("status") == "kept").select(
+        F.col("line_id").alias("row_id"), "file_name", "line_no", "text", "label"
     )
 
 
-def quarantined_lines(lines: DataFrame) -> DataFrame:
-    """Malformed lines with their raw text and the reason they were set aside."""
-    return (
-        classify_lines(lines)
-        .where(F.col("status") == "malformed")
-        .select("line_id", "file_name", "line_no", "line", F.lit("no tab separating text and label").alias("reason"))
+def quarantine_of(classified: DataFrame) -> DataFrame:
+    """Malformed classified lines with their raw text and the reason they were set aside."""
+    return classified.where(F.col("status") == "malformed").select(
+        "line_id", "file_name", "line_no", "line", F.lit("no tab separating text and label").alias("reason")
     )
 
 
-def line_report(lines: DataFrame) -> DataFrame:
-    """Per file: lines read, blank, malformed and kept (copies counted once)."""
-    c = classify_lines(lines)
-    return c.groupBy("file_name").agg(
+def report_of(classified: DataFrame) -> DataFrame:
+    """Per file: lines read, blank, malformed and kept."""
+    return classified.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(F.col("status") == "blank").alias("n_blank"),
         F.count_if(F.col("status") == "malformed").alias("n_malformed"),
@@ -88,6 +85,21 @@ def line_report(lines: DataFrame) -> DataFrame:
     )
 
 
+def labeled_corpus(lines: DataFrame) -> DataFrame:
+    """``(row_id, file_name, line_no, text, label)`` for every line that parses."""
+    return corpus_of(classify_lines(lines))
+
+
+def quarantined_lines(lines: DataFrame) -> DataFrame:
+    """Malformed lines with their raw text and the reason they were set aside."""
+    return quarantine_of(classify_lines(lines))
+
+
+def line_report(lines: DataFrame) -> DataFrame:
+    """Per file: lines read, blank, malformed and kept (copies counted once)."""
+    return report_of(classify_lines(lines))
+
+
 def with_file_order(corpus: DataFrame, rank_col: str = "pos") -> DataFrame:
     """Add the 0-based position of each corpus row in file order."""
     return file_order_rank(corpus, "file_name", "line_no", rank_col)

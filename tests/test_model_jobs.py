@@ -97,3 +97,11 @@ def test_per_class_f1_mean_equals_macro_f1(spark, sf_tiny):
     pc = model_jobs.per_class_metrics(spark, sf_tiny).toPandas()
     f1 = model_jobs.macro_f1(spark, sf_tiny).collect()[0].f1
     assert math.isclose(pc["f1"].mean(), f1, rel_tol=1e-12)
+
+
+def test_fixture_arrays_equal_fixture_weights(spark):
+    from embag.operators.model import ModelSpec, fixture_arrays, fixture_weights, weights_to_numpy
+
+    spec = ModelSpec(n_words=300, n_classes=5, embed_dim=8, hidden_size=8, ngram_size=500, max_len=32)
+    a, b = fixture_arrays(spec), weights_to_numpy(fixture_weights(spark, spec), spec)
+    assert all(np.array_equal(a[t], b[t]) for t in a)

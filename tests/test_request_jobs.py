@@ -76,3 +76,19 @@ def test_han_cut_matches_brute_force():
         cutter = seg.UnigramCutter(words)
         run = "".join(rng.choice(chars) for _ in range(rng.randint(1, 9)))
         assert cutter.cut(run) == _brute_force(run, cutter.freqs), (run, words)
+
+
+def test_segmented_vocab_matches_brute_force(spark):
+    import collections
+
+    d = os.path.join(data_root(), "sf0.01")
+    docs = sorted((r.path, r.tokens) for r in jobs.segment_text(spark, d).collect())
+    counts, first = collections.Counter(), {}
+    for i, (_, tokens) in enumerate(docs):
+        for j, w in enumerate(tokens):
+            counts[w] += 1
+            first.setdefault(w, (i, j))
+    ranked = sorted((w for w in counts if w not in ("[PAD]", "[UNK]")), key=lambda w: (-counts[w], first[w]))
+    want = {"[PAD]": 0, "[UNK]": 1, **{w: i + 2 for i, w in enumerate(ranked[:9998])}}
+    got = {r.word: r.word_id for r in jobs.segmented_vocab(spark, d).collect()}
+    assert got == want
