@@ -2,13 +2,17 @@
 
 Each epoch runs as Spark jobs over the featurized training rows:
 
-1. Rows are dealt to shards by a seeded hash of their key (shard sizes are bounded by
-   ``rows_per_shard``, so the number of shards grows with the data and no task holds
-   more than one bounded shard).
-2. ``groupBy(shard).applyInArrow`` trains a copy of the current model on each shard
-   with mini-batch Adam, dropout on the pooled vector and cross-entropy loss. A shard
-   works on a compact copy of only the embedding rows its samples use; it returns those
-   rows, how often it used them, the dense layers and its per-step losses.
+1. Rows are dealt to shards by a seeded hash of their key. The number of shards is
+   bounded by the cluster's task slots (and each shard keeps at least
+   ``min_rows_per_shard`` rows), not by the data, so the model-sized shard results
+   stay a fixed multiple of the model however large the corpus grows.
+2. ``repartition(shards, shard)`` moves each shard's rows (label and word ids only;
+   the n-gram ids are recomputed from the word ids in the task) to one partition, and
+   ``sortWithinPartitions`` puts them in the epoch's seeded order. ``mapInArrow``
+   streams them through a copy of the current model with mini-batch Adam, dropout on
+   the pooled vector and cross-entropy loss, so a task's memory is the model's, not
+   the shard's. A partition that received two shards trains them one after the other,
+   each from the same starting model.
 3. The new model is the weighted average of the shard results per ``(tensor, row)``:
    an embedding row is averaged over the shards that used it (weighted by use), the
    dense layers over all shards (weighted by rows). The per-row lists are sorted by
@@ -34,6 +38,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from embag.functions.logits import cross_entropy
+from embag.functions.ngrams import numpy_ngram_ids
 from embag.operators.model import MODEL_BROADCAST_LIMIT, WEIGHTS_SCHEMA, ModelSpec
 from embag.session import cut_lineage
 
@@ -52,8 +57,8 @@ class TrainSettings:
     learning_rate: float = 0.001
     patience: int = 5
     seed: int = 0
-    # Upper bound of rows trained by one task in one epoch.
-    rows_per_shard: int = 200_000
+    # Most shards per epoch; None means the session's default parallelism (task slots).
+    max_shards: int | None = None
     # Shards are not made smaller than this, so small data is not spread thin.
     min_rows_per_shard: int = 20_000
     beta1: float = 0.9
@@ -90,55 +95,124 @@ class _Adam:
         self.v = np.zeros(shape, dtype=np.float32)
         self.s = s
 
-    def step(self, w: np.ndarray, g: np.ndarray, t: int, rows: np.ndarray | None = None) -> None:
+    def step(self, w: np.ndarray, g: np.ndarray, t: int) -> None:
         s = self.s
         c1 = 1.0 - s.beta1 ** t
         c2 = 1.0 - s.beta2 ** t
-        if rows is None:
-            self.m *= s.beta1
-            self.m += (1 - s.beta1) * g
-            self.v *= s.beta2
-            self.v += (1 - s.beta2) * g * g
-            w -= (s.learning_rate * (self.m / c1) / (np.sqrt(self.v / c2) + s.eps)).astype(np.float32)
-        else:
-            m = self.m[rows] * s.beta1 + (1 - s.beta1) * g
-            v = self.v[rows] * s.beta2 + (1 - s.beta2) * g * g
-            self.m[rows] = m
-            self.v[rows] = v
-            w[rows] -= (s.learning_rate * (m / c1) / (np.sqrt(v / c2) + s.eps)).astype(np.float32)
-
-
-def train_shard(model: dict[int, np.ndarray], table: pa.Table, spec: ModelSpec, s: TrainSettings,
-                epoch: int, shard: int) -> pa.Table:
-    """Train a copy of ``model`` on one shard's rows; return its rows, uses and losses."""
-    order = np.argsort(table.column("order_key").to_numpy(), kind="stable")
-    table = table.take(pa.array(order))
-    L = spec.max_len
-    ids = [_matrix(table.column(c), L) for c in ("word_ids", "bigram_ids", "trigram_ids")]
-    y = table.column("label_id").to_numpy().astype(np.int64)
-    n = len(y)
-    # Compact copies of the embedding rows this shard uses.
-    rows, local, tables, uses, adams = [], [], [], [], []
-    for t in EMBEDDING_TENSORS:
-        uniq, inv = np.unique(ids[t], return_inverse=True)
-        rows.append(uniq)
-        local.append(inv.reshape(ids[t].shape))
-        tables.append(model[t][uniq].copy())
-        uses.append(np.bincount(inv.ravel(), minlength=len(uniq)).astype(np.float64))
-        adams.append(_Adam(tables[-1].shape, s))
-    frozen = np.nonzero(rows[0] == 0)[0]
-    dense = {t: model[t].astype(np.float32).copy() for t in DENSE_TENSORS}
-    dense_adam = {t: _Adam(dense[t].shape, s) for t in DENSE_TENSORS}
-    rng = np.random.default_rng([s.seed, epoch, shard])
-    D = spec.embed_dim
-    losses, step = [], 0
-    for start in range(0, n, s.batch_size):
-        sl = slice(start, min(n, start + s.batch_size))
-        b = sl.stop - sl.start
-        idx = [local[t][sl] for t in EMBEDDING_TENSORS]
-        z = np.concatenate([tables[t][idx[t]].astype(np.float64).sum(axis=1) for t in EMBEDDING_TENSORS], axis=1) / L
+        self.m *= s.beta1
+        self.m += (1 - s.beta1) * g
+        self.v *= s.beta2
+        self.v += (1 - s.beta2) * g * g
+        w -= (s.learning_rate * (self.m / c1) / (np.sqrt(self.v / c2) + s.eps)).astype(np.float32)
+
+
+class _UsedRows:
+    """The rows of one embedding table that a shard has read: copied from the starting
+    model on first use, with their Adam moments and use counts, in first-use order."""
+
+    def __init__(self, source: np.ndarray, s: TrainSettings):
+        self.source, self.s = source, s
+        self.slot = np.full(len(source), -1, dtype=np.int64)
+        self.n = 0
+        self._alloc(1024)
+
+    def _alloc(self, cap: int) -> None:
+        d = self.source.shape[1]
+        old = getattr(self, "vals", None)
+        fresh = {"vals": np.empty((cap, d), np.float32), "m": np.zeros((cap, d), np.float32),
+                 "v": np.zeros((cap, d), np.float32), "uses": np.zeros(cap, np.float64),
+                 "ids": np.zeros(cap, np.int64)}
+        if old is not None:
+            for name, arr in fresh.items():
+                arr[:self.n] = getattr(self, name)[:self.n]
+        for name, arr in fresh.items():
+            setattr(self, name, arr)
+
+    def local(self, ids: np.ndarray) -> np.ndarray:
+        """Local slots of ``ids`` (any shape), copying rows not seen before."""
+        loc = self.slot[ids]
+        missing = loc < 0
+        if missing.any():
+            new = np.unique(ids[missing])
+            k = self.n
+            if k + len(new) > len(self.vals):
+                self._alloc(max(2 * len(self.vals), k + len(new)))
+            self.vals[k:k + len(new)] = self.source[new]
+            self.ids[k:k + len(new)] = new
+            self.slot[new] = np.arange(k, k + len(new))
+            self.n = k + len(new)
+            loc = self.slot[ids]
+        return loc
+
+    def adam(self, slots: np.ndarray, g: np.ndarray, t: int) -> None:
+        """Lazy Adam: only the given rows' moments and values change."""
+        s = self.s
+        c1 = 1.0 - s.beta1 ** t
+        c2 = 1.0 - s.beta2 ** t
+        m = self.m[slots] * s.beta1 + (1 - s.beta1) * g
+        v = self.v[slots] * s.beta2 + (1 - s.beta2) * g * g
+        self.m[slots] = m
+        self.v[slots] = v
+        self.vals[slots] -= (s.learning_rate * (m / c1) / (np.sqrt(v / c2) + s.eps)).astype(np.float32)
+
+
+class ShardTrainer:
+    """Mini-batch Adam for one shard on a private copy of the model.
+
+    Rows are fed in their training order; every ``batch_size`` rows make one step and
+    :meth:`finish` trains the partial last batch. Embedding rows are copied on first
+    use, so memory follows the rows the shard reads, not the tables' size.
+    """
+
+    def __init__(self, model: dict[int, np.ndarray], spec: ModelSpec, s: TrainSettings, epoch: int, shard: int):
+        self.spec, self.s, self.epoch, self.shard = spec, s, epoch, shard
+        self.used = [_UsedRows(model[t], s) for t in EMBEDDING_TENSORS]
+        self.dense = {t: np.array(model[t], dtype=np.float32, copy=True) for t in DENSE_TENSORS}
+        self.dense_adam = {t: _Adam(self.dense[t].shape, s) for t in DENSE_TENSORS}
+        self.rng = np.random.default_rng([s.seed, epoch, shard])
+        self.pending_y: list[np.ndarray] = []
+        self.pending_w: list[np.ndarray] = []
+        self.n_pending = 0
+        self.n_rows = 0
+        self.losses: list[float] = []
+
+    def feed(self, y: np.ndarray, words: np.ndarray) -> None:
+        """Queue rows (labels, padded word ids ``[n, max_len]``) and train every full batch."""
+        self.pending_y.append(y)
+        self.pending_w.append(words)
+        self.n_pending += len(y)
+        self.n_rows += len(y)
+        b = self.s.batch_size
+        if self.n_pending < b:
+            return
+        ys = np.concatenate(self.pending_y)
+        ws = np.concatenate(self.pending_w)
+        full = (len(ys) // b) * b
+        for start in range(0, full, b):
+            self._step(ys[start:start + b], ws[start:start + b])
+        self.pending_y, self.pending_w = [ys[full:]], [ws[full:]]
+        self.n_pending = len(ys) - full
+
+    def finish(self) -> pa.Table:
+        """Train the partial last batch and return the shard's rows, uses and losses."""
+        if self.n_pending:
+            self._step(np.concatenate(self.pending_y), np.concatenate(self.pending_w))
+        words = self.used[0]
+        words.vals[:words.n][words.ids[:words.n] == 0] = 0.0
+        return _shard_result([u.ids[:u.n] for u in self.used], [u.vals[:u.n] for u in self.used],
+                             [u.uses[:u.n] for u in self.used], self.dense, self.n_rows, self.losses,
+                             self.epoch, self.shard)
+
+    def _step(self, yb: np.ndarray, words: np.ndarray) -> None:
+        s, spec = self.s, self.spec
+        L, D = spec.max_len, spec.embed_dim
+        bigram, trigram = numpy_ngram_ids(words, spec.ngram_size)
+        loc = [u.local(ids) for u, ids in zip(self.used, (words, bigram, trigram))]
+        b = len(yb)
+        dense = self.dense
+        z = np.concatenate([u.vals[lc].astype(np.float64).sum(axis=1) for u, lc in zip(self.used, loc)], axis=1) / L
         if s.dropout > 0:
-            mask = (rng.random(z.shape) >= s.dropout) / (1.0 - s.dropout)
+            mask = (self.rng.random(z.shape) >= s.dropout) / (1.0 - s.dropout)
         else:
             mask = np.ones_like(z)
         zd = z * mask
@@ -148,8 +222,7 @@ def train_shard(model: dict[int, np.ndarray], table: pa.Table, spec: ModelSpec,
         mx = logits.max(axis=1, keepdims=True)
         ex = np.exp(logits - mx)
         se = ex.sum(axis=1, keepdims=True)
-        yb = y[sl]
-        losses.append(float(np.mean(np.log(se[:, 0]) + mx[:, 0] - logits[np.arange(b), yb])))
+        self.losses.append(float(np.mean(np.log(se[:, 0]) + mx[:, 0] - logits[np.arange(b), yb])))
         g = ex / se
         g[np.arange(b), yb] -= 1.0
         g /= b
@@ -158,20 +231,57 @@ def train_shard(model: dict[int, np.ndarray], table: pa.Table, spec: ModelSpec,
         grads[3] = ga.T @ zd
         grads[4] = ga.sum(axis=0, keepdims=True)
         gz = (ga @ dense[3].astype(np.float64)) * mask / L
-        step += 1
+        step = len(self.losses)
         for t in DENSE_TENSORS:
-            dense_adam[t].step(dense[t], grads[t].astype(np.float32), step)
-        for t in EMBEDDING_TENSORS:
-            flat = idx[t].ravel()
-            touched, inv = np.unique(flat, return_inverse=True)
-            gsum = np.zeros((len(touched), D), dtype=np.float64)
-            np.add.at(gsum, inv, np.repeat(gz[:, t * D:(t + 1) * D], L, axis=0))
-            if t == 0 and len(frozen):
-                gsum[np.isin(touched, frozen)] = 0.0
-            adams[t].step(tables[t], gsum.astype(np.float32), step, touched)
-    if len(frozen):
-        tables[0][frozen] = 0.0
-    return _shard_result(rows, tables, uses, dense, n, losses, epoch, shard)
+            self.dense_adam[t].step(dense[t], grads[t].astype(np.float32), step)
+        sample = np.repeat(np.arange(b), L)
+        for t, u in enumerate(self.used):
+            touched, inv = np.unique(loc[t].ravel(), return_inverse=True)
+            # counts[k, i]: how many positions of sample i read row touched[k]; the
+            # row's gradient is the count-weighted sum of the samples' gradients.
+            counts = np.bincount(inv * b + sample, minlength=len(touched) * b).reshape(len(touched), b)
+            gsum = counts.astype(np.float64) @ gz[:, t * D:(t + 1) * D]
+            u.uses[touched] += counts.sum(axis=1)
+            if t == 0:
+                gsum[u.ids[touched] == 0] = 0.0
+            u.adam(touched, gsum.astype(np.float32), step)
+
+
+def train_shard(model: dict[int, np.ndarray], table: pa.Table, spec: ModelSpec, s: TrainSettings,
+                epoch: int, shard: int) -> pa.Table:
+    """Train a copy of ``model`` on one shard's rows (``label_id``, ``word_ids``, in
+    training order); return its rows, uses and losses."""
+    trainer = ShardTrainer(model, spec, s, epoch, shard)
+    if table.num_rows:
+        trainer.feed(table.column("label_id").to_numpy().astype(np.int64),
+                     _matrix(table.column("word_ids"), spec.max_len))
+    return trainer.finish()
+
+
+def train_stream(model_of, batches, spec: ModelSpec, s: TrainSettings, epoch: int):
+    """Train every shard of a partition sorted by ``(shard, order)``; yields the results.
+
+    ``model_of()`` returns the epoch's starting model; each shard starts from it.
+    """
+    trainer, current = None, None
+    for batch in batches:
+        n = batch.num_rows
+        if n == 0:
+            continue
+        shard = batch.column("shard").to_numpy()
+        y = batch.column("label_id").to_numpy().astype(np.int64)
+        words = _matrix(batch.column("word_ids"), spec.max_len)
+        cuts = np.concatenate([[0], np.nonzero(shard[1:] != shard[:-1])[0] + 1, [n]])
+        for lo, hi in zip(cuts[:-1], cuts[1:]):
+            key = int(shard[lo])
+            if key != current:
+                if trainer is not None:
+                    done, trainer = trainer.finish(), None
+                    yield from done.to_batches()
+                trainer, current = ShardTrainer(model_of(), spec, s, epoch, key), key
+            trainer.feed(y[lo:hi], words[lo:hi])
+    if trainer is not None:
+        yield from trainer.finish().to_batches()
 
 
 def _list_of_floats(mat: np.ndarray) -> pa.Array:
@@ -212,11 +322,10 @@ def _shard_result(rows, tables, uses, dense, n_rows, losses, epoch, shard) -> pa
 
 
 def shard_count(n_rows: int, s: TrainSettings, parallelism: int) -> int:
-    """Enough shards that none exceeds ``rows_per_shard``; more, up to ``parallelism``,
-    while each keeps at least ``min_rows_per_shard`` rows."""
-    by_cap = math.ceil(n_rows / s.rows_per_shard)
-    by_floor = min(parallelism, n_rows // s.min_rows_per_shard)
-    return max(1, by_cap, by_floor)
+    """One shard per ``min_rows_per_shard`` rows, at most ``max_shards`` (by default the
+    session's parallelism, so every shard trains in the same wave)."""
+    cap = s.max_shards if s.max_shards is not None else parallelism
+    return max(1, min(cap, n_rows // s.min_rows_per_shard))
 
 
 def average_shards(results: DataFrame) -> DataFrame:
@@ -239,8 +348,9 @@ def average_shards(results: DataFrame) -> DataFrame:
 
 
 def merge_rows(model: dict[int, np.ndarray], rows: pa.Table) -> dict[int, np.ndarray]:
-    """A new model: ``model`` with the given ``(tensor, row, vec)`` rows replaced."""
-    out = {t: a.copy() for t, a in model.items()}
+    """``model`` with the given ``(tensor, row, vec)`` rows replaced, in place (the
+    model is as large as its dimensions make it, so it is not copied)."""
+    out = model
     tensors = rows.column("tensor").to_numpy()
     idx = rows.column("row").to_numpy()
     vecs = rows.column("vec").combine_chunks()
@@ -260,13 +370,25 @@ def validation_loss(source, features: DataFrame, spec: ModelSpec) -> float | Non
     return scored.agg(F.avg(cross_entropy("logits", "label_id"))).first()[0]
 
 
-def _shard_trainer(source, spec: ModelSpec, s: TrainSettings, epoch: int):
-    def run(shard_key, table):
-        return train_shard(source.load(), table, spec, s, epoch, int(shard_key[0].as_py()))
+def _stream_trainer(source, spec: ModelSpec, s: TrainSettings, epoch: int):
+    def run(batches):
+        yield from train_stream(source.load, batches, spec, s, epoch)
 
     return run
 
 
+def deal_epoch(train: DataFrame, shards: int, seed: int, epoch: int, key: str = "row_id") -> DataFrame:
+    """``(shard, order_key, key, label_id, word_ids)`` with each shard's rows in one
+    partition, in the epoch's seeded order. An explicit partition count is kept as it
+    is by adaptive execution, so shards are never merged or split."""
+    order = F.xxhash64(F.lit(seed), F.lit(epoch), F.col(key))
+    dealt = train.select(
+        F.pmod(F.xxhash64(F.lit(seed), F.lit(epoch), F.lit(7), F.col(key)), F.lit(shards)).cast("int").alias("shard"),
+        order.alias("order_key"), key, "label_id", F.col("word_ids").cast("array<int>").alias("word_ids"),
+    )
+    return dealt.repartition(shards, "shard").sortWithinPartitions("shard", "order_key", key)
+
+
 @dataclass
 class TrainResult:
     best_dir: str
@@ -296,13 +418,10 @@ def fit(train: DataFrame, validation: DataFrame | None, spec: ModelSpec, s: Trai
     has_validation = validation is not None and validation.limit(1).count() > 0
     for epoch in range(s.epochs):
         source = ModelSource(array_folder=current)
-        order = F.xxhash64(F.lit(seed), F.lit(epoch), F.col(key))
-        dealt = train.select(
-            F.pmod(F.xxhash64(F.lit(seed), F.lit(epoch), F.lit(7), F.col(key)), F.lit(shards)).cast("int").alias("shard"),
-            order.alias("order_key"), "label_id", "word_ids", "bigram_ids", "trigram_ids",
+        results = cut_lineage(
+            deal_epoch(train, shards, seed, epoch, key).mapInArrow(_stream_trainer(source, spec, s, epoch),
+                                                                   SHARD_RESULT_SCHEMA)
         )
-        results = cut_lineage(dealt.groupBy("shard").applyInArrow(_shard_trainer(source, spec, s, epoch),
-                                                                  SHARD_RESULT_SCHEMA))
         average_shards(results).write.mode("overwrite").parquet(f"{work_dir}/averaged-{epoch}")
         model = merge_rows(model, _read_rows(f"{work_dir}/averaged-{epoch}"))
         current = save_arrays(model, f"{work_dir}/epoch-{epoch}")

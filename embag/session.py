@@ -94,6 +94,23 @@ def job_dir(spark: SparkSession, job: str, key: str | None = None) -> str:
     return f"{checkpoint_root(spark)}/embag-jobs/{job}/{tag}"
 
 
+def built_once(spark: SparkSession, folder: str, build) -> str:
+    """Call ``build()`` to write ``folder`` at most once per Spark application.
+
+    Jobs that share an intermediate (a dataset bundle for the same settings, say) build
+    it the first time and then read what was written. The record lives in the context,
+    so a new application always rebuilds from its current inputs.
+    """
+    sc = spark.sparkContext
+    done = getattr(sc, "_embag_built", None)
+    if done is None:
+        done = sc._embag_built = set()
+    if folder not in done:
+        build()
+        done.add(folder)
+    return folder
+
+
 def stable_key(*parts: str) -> str:
     """A short stable key for output folders derived from input locations."""
     import hashlib
