@@ -403,7 +403,7 @@ def fit(train: DataFrame, validation: DataFrame | None, spec: ModelSpec, s: Trai
     and keep the epoch with the lowest validation loss (the last epoch without
     validation rows). Each epoch's model is written under ``work_dir`` (shared storage),
     from where workers read it; ``best_dir`` of the result names the kept one."""
-    from embag.sources.model_store import ModelSource, save_arrays
+    from embag.sources.model_store import ModelSource, remove_folder, save_arrays
 
     if spec.nbytes() > MODEL_BROADCAST_LIMIT:
         raise ValueError(f"model of {spec.nbytes()} bytes exceeds the limit of {MODEL_BROADCAST_LIMIT}")
@@ -424,17 +424,22 @@ def fit(train: DataFrame, validation: DataFrame | None, spec: ModelSpec, s: Trai
         )
         average_shards(results).write.mode("overwrite").parquet(f"{work_dir}/averaged-{epoch}")
         model = merge_rows(model, _read_rows(f"{work_dir}/averaged-{epoch}"))
-        current = save_arrays(model, f"{work_dir}/epoch-{epoch}")
+        remove_folder(f"{work_dir}/averaged-{epoch}")
+        previous, current = current, save_arrays(model, f"{work_dir}/epoch-{epoch}")
+        if previous != best_dir:
+            remove_folder(previous)
         loss_frames.append(results.where(F.col("kind") == "l").select(
             F.lit(epoch).alias("epoch"), F.col("row").alias("shard"), "step", "loss"))
         val_loss = validation_loss(ModelSource(array_folder=current), validation, spec) if has_validation else None
         history.append({"epoch": epoch, "validation_loss": val_loss})
-        if not has_validation:
+        # Only the current and the best epoch's arrays are kept; older ones go.
+        if not has_validation or best_loss is None or val_loss < best_loss:
+            remove_folder(best_dir)
             best_dir, best_epoch = current, epoch
+            if has_validation:
+                best_loss = val_loss
             continue
-        if best_loss is None or val_loss < best_loss:
-            best_dir, best_loss, best_epoch = current, val_loss, epoch
-        elif epoch - best_epoch >= s.patience:
+        if epoch - best_epoch >= s.patience:
             break
     steps = None
     for f in loss_frames:

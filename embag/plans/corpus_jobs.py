@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from embag.functions import ngrams, text
 from embag.operators import encode as enc
 from embag.operators import profile, split, vocab
-from embag.session import cut_lineage, job_dir, stable_key
+from embag.session import built_once, cut_lineage, job_dir, stable_key
 from embag.sources import corpus as src
 from embag.sources import dictionaries as dicts
 from embag.sources import records
@@ -27,9 +27,22 @@ def lines_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "corpus_lines")
 
 
+def ingest_dir(spark: SparkSession, data_dir: str) -> str:
+    return job_dir(spark, "ingest_labeled_corpus", stable_key(table_path(data_dir, "corpus_lines")))
+
+
 def corpus_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The parsed corpus ``(row_id, file_name, line_no, text, label)``."""
-    return src.labeled_corpus(lines_table(spark, data_dir))
+    """The parsed corpus ``(row_id, file_name, line_no, text, label)``.
+
+    The raw lines are read, de-duplicated and validated once per application (by
+    :func:`ingest_labeled_corpus`, into the shared job folder); every corpus job reads
+    that table. A job that needs the corpus in several branches (vocabulary, label
+    index, features) thus scans a column-pruned Parquet table instead of repeating the
+    de-duplicating shuffle of all raw lines in each branch.
+    """
+    out = ingest_dir(spark, data_dir)
+    built_once(spark, out, lambda: _ingest(spark, data_dir, out))
+    return spark.read.parquet(f"{out}/corpus")
 
 
 def ordered_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,14 +85,19 @@ def ingest_labeled_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the validated corpus table, the quarantine of malformed lines and the line
     report; return the corpus table as stored. Reruns overwrite the same folder with the
     same rows."""
-    out = job_dir(spark, "ingest_labeled_corpus", stable_key(table_path(data_dir, "corpus_lines")))
+    out = ingest_dir(spark, data_dir)
+    _ingest(spark, data_dir, out)
+    built_once(spark, out, lambda: None)
+    return spark.read.parquet(f"{out}/corpus")
+
+
+def _ingest(spark: SparkSession, data_dir: str, out: str) -> None:
     # One pass reads, de-duplicates and classifies the lines; the three outputs are
     # written from that checkpoint instead of re-reading the raw lines three times.
     classified = cut_lineage(src.classify_lines(lines_table(spark, data_dir)))
     src.corpus_of(classified).write.mode("overwrite").parquet(f"{out}/corpus")
     src.quarantine_of(classified).write.mode("overwrite").parquet(f"{out}/quarantine")
     src.report_of(classified).write.mode("overwrite").parquet(f"{out}/report")
-    return spark.read.parquet(f"{out}/corpus")
 
 
 # Tokens, dictionaries and features --------------------------------------------------

@@ -19,7 +19,8 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 def build_session(master: str = "local[*]", app_name: str = "embag", shuffle_partitions: int = 8,
                   extra: dict | None = None) -> SparkSession:
-    """A session with the settings the jobs expect: AQE on, UTC, Arrow on, UI off."""
+    """A session with the settings the jobs expect: AQE on, UTC, Arrow on, UI off,
+    unreferenced checkpoints cleaned."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -30,6 +31,8 @@ def build_session(master: str = "local[*]", app_name: str = "embag", shuffle_par
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        # Checkpoint files of DataFrames that are no longer referenced are deleted.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)

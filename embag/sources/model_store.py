@@ -40,6 +40,14 @@ def save_arrays(arrays: dict[int, np.ndarray], folder: str) -> str:
     return folder
 
 
+def remove_folder(folder: str) -> None:
+    """Delete a folder of arrays or rows that the calling job wrote itself in this run."""
+    fs, path = _fs(folder)
+    if fs.get_file_info(path).type != pafs.FileType.NotFound:
+        fs.delete_dir(path)
+    _CACHE.pop(folder, None)
+
+
 def _remember(key: str, arrays: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
     _CACHE.clear()
     _CACHE[key] = arrays

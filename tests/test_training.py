@@ -137,6 +137,9 @@ def test_fit_is_reproducible_and_learns(spark, tmp_path, small_spec):
     for t in a:
         assert np.array_equal(a[t], b[t])
     assert len(first.history) == 4
+    # Only the best and the last epoch's arrays stay in the work folder.
+    kept = sorted(p.name for p in (tmp_path / "a").iterdir())
+    assert f"epoch-{first.best_epoch}" in kept and set(kept) <= {f"epoch-{first.best_epoch}", "epoch-3"}
     assert first.step_losses.select("shard").distinct().count() == 3
     scored = score_features(held_out, ModelSource(array_folder=first.best_dir), small_spec, ["label_id"])
     acc = scored.select((F.array_position("logits", F.array_max("logits")) - 1 == F.col("label_id"))
