@@ -61,6 +61,8 @@ class TrainSettings:
     max_shards: int | None = None
     # Shards are not made smaller than this, so small data is not spread thin.
     min_rows_per_shard: int = 20_000
+    # Validation rows scored by one task (each scoring task loads the model once).
+    validation_rows_per_task: int = 100_000
     beta1: float = 0.9
     beta2: float = 0.999
     eps: float = 1e-8
@@ -415,7 +417,14 @@ def fit(train: DataFrame, validation: DataFrame | None, spec: ModelSpec, s: Trai
     current = save_arrays(model, f"{work_dir}/init")
     best_dir, best_loss, best_epoch = current, None, -1
     history, loss_frames = [], []
-    has_validation = validation is not None and validation.limit(1).count() > 0
+    n_validation = validation.count() if validation is not None else 0
+    has_validation = n_validation > 0
+    if has_validation:
+        # Every scoring task loads the model once; small validation sets are not spread
+        # over more tasks than their size warrants.
+        parts = max(1, math.ceil(n_validation / s.validation_rows_per_task))
+        if parts < validation.rdd.getNumPartitions():
+            validation = validation.coalesce(parts)
     for epoch in range(s.epochs):
         source = ModelSource(array_folder=current)
         results = cut_lineage(
