@@ -6,17 +6,16 @@ Each epoch runs as Spark jobs over the featurized training rows:
    bounded by the cluster's task slots (and each shard keeps at least
    ``min_rows_per_shard`` rows), not by the data, so the model-sized shard results
    stay a fixed multiple of the model however large the corpus grows.
-2. ``repartition(shards, shard)`` moves each shard's rows (label and word ids only;
-   the n-gram ids are recomputed from the word ids in the task) to one partition, and
-   ``sortWithinPartitions`` puts them in the epoch's seeded order. ``mapInArrow``
-   streams them through a copy of the current model with mini-batch Adam, dropout on
-   the pooled vector and cross-entropy loss, so a task's memory is the model's, not
-   the shard's. A partition that received two shards trains them one after the other,
-   each from the same starting model.
+2. A shard is one partition of ``repartition(shards, <seeded hash of the key>)``
+   (label and word ids only; the n-gram ids are recomputed from the word ids in the
+   task), and ``sortWithinPartitions`` puts its rows in the epoch's seeded order.
+   ``mapInArrow`` streams them through a copy of the current model with mini-batch
+   Adam, dropout on the pooled vector and cross-entropy loss, so a task's memory is
+   the model's, not the shard's.
 3. The new model is the weighted average of the shard results per ``(tensor, row)``:
    an embedding row is averaged over the shards that used it (weighted by use), the
-   dense layers over all shards (weighted by rows). The per-row lists are sorted by
-   shard before summing, so the result does not depend on partitioning.
+   dense layers over all shards (weighted by rows). Each row's parts are sorted (by
+   weight, then values) before summing, so the result does not depend on arrival order.
 4. The validation split is scored with the averaged model; the epoch with the lowest
    validation loss is kept, and training stops after ``patience`` epochs without a gain.
 
@@ -260,28 +259,17 @@ def train_shard(model: dict[int, np.ndarray], table: pa.Table, spec: ModelSpec,
     return trainer.finish()
 
 
-def train_stream(model_of, batches, spec: ModelSpec, s: TrainSettings, epoch: int):
-    """Train every shard of a partition sorted by ``(shard, order)``; yields the results.
-
-    ``model_of()`` returns the epoch's starting model; each shard starts from it.
-    """
-    trainer, current = None, None
+def train_stream(model_of, batches, spec: ModelSpec, s: TrainSettings, epoch: int, shard: int):
+    """Train one shard on Arrow batches (``label_id``, ``word_ids``) in training order and
+    yield its result; ``model_of()`` returns the epoch's starting model."""
+    trainer = None
     for batch in batches:
-        n = batch.num_rows
-        if n == 0:
+        if batch.num_rows == 0:
             continue
-        shard = batch.column("shard").to_numpy()
-        y = batch.column("label_id").to_numpy().astype(np.int64)
-        words = _matrix(batch.column("word_ids"), spec.max_len)
-        cuts = np.concatenate([[0], np.nonzero(shard[1:] != shard[:-1])[0] + 1, [n]])
-        for lo, hi in zip(cuts[:-1], cuts[1:]):
-            key = int(shard[lo])
-            if key != current:
-                if trainer is not None:
-                    done, trainer = trainer.finish(), None
-                    yield from done.to_batches()
-                trainer, current = ShardTrainer(model_of(), spec, s, epoch, key), key
-            trainer.feed(y[lo:hi], words[lo:hi])
+        if trainer is None:
+            trainer = ShardTrainer(model_of(), spec, s, epoch, shard)
+        trainer.feed(batch.column("label_id").to_numpy().astype(np.int64),
+                     _matrix(batch.column("word_ids"), spec.max_len))
     if trainer is not None:
         yield from trainer.finish().to_batches()
 
@@ -374,21 +362,27 @@ def validation_loss(source, features: DataFrame, spec: ModelSpec) -> float | Non
 
 def _stream_trainer(source, spec: ModelSpec, s: TrainSettings, epoch: int):
     def run(batches):
-        yield from train_stream(source.load, batches, spec, s, epoch)
+        from pyspark import TaskContext
+
+        # A shard is one partition of the epoch's deal; a retried task gets the same one.
+        yield from train_stream(source.load, batches, spec, s, epoch, TaskContext.get().partitionId())
 
     return run
 
 
 def deal_epoch(train: DataFrame, shards: int, seed: int, epoch: int, key: str = "row_id") -> DataFrame:
-    """``(shard, order_key, key, label_id, word_ids)`` with each shard's rows in one
-    partition, in the epoch's seeded order. An explicit partition count is kept as it
-    is by adaptive execution, so shards are never merged or split."""
+    """``(order_key, key, label_id, word_ids)`` in ``shards`` partitions, one per shard,
+    each in the epoch's seeded order.
+
+    Rows are hash-partitioned on a seeded hash of their key, so shards are balanced and
+    every partition holds one; an explicit partition count is kept as it is by adaptive
+    execution, so shards are never merged or split.
+    """
+    deal = F.xxhash64(F.lit(seed), F.lit(epoch), F.lit(7), F.col(key))
     order = F.xxhash64(F.lit(seed), F.lit(epoch), F.col(key))
-    dealt = train.select(
-        F.pmod(F.xxhash64(F.lit(seed), F.lit(epoch), F.lit(7), F.col(key)), F.lit(shards)).cast("int").alias("shard"),
-        order.alias("order_key"), key, "label_id", F.col("word_ids").cast("array<int>").alias("word_ids"),
-    )
-    return dealt.repartition(shards, "shard").sortWithinPartitions("shard", "order_key", key)
+    dealt = train.select(deal.alias("deal_key"), order.alias("order_key"), key, "label_id",
+                         F.col("word_ids").cast("array<int>").alias("word_ids"))
+    return dealt.repartition(shards, "deal_key").sortWithinPartitions("order_key", key).drop("deal_key")
 
 
 @dataclass

@@ -73,26 +73,24 @@ def test_use_counts_are_row_reads():
     assert result[(3, 0)][1] == 2.0
 
 
-def test_streamed_partition_trains_each_shard_alone():
+def test_streamed_batches_train_like_one_table():
     rng = np.random.default_rng(5)
     model = training.init_weights(SPEC, 2)
     s = training.TrainSettings(batch_size=3, dropout=0.5, seed=9)
     n = 17
-    shard = np.array([4] * 10 + [6] * 7, dtype=np.int32)
     y = rng.integers(0, 3, n)
     words = rng.integers(0, 7, (n, 4))
-    table = pa.table({"shard": pa.array(shard), "label_id": pa.array(y, pa.int64()),
+    table = pa.table({"label_id": pa.array(y, pa.int64()),
                       "word_ids": pa.array([list(map(int, w)) for w in words], pa.list_(pa.int32()))})
-    # Uneven Arrow batches: shard boundaries and mini-batches cut across them.
-    batches = [table.slice(0, 4).to_batches()[0], table.slice(4, 9).to_batches()[0], table.slice(13).to_batches()[0]]
-    streamed = pa.Table.from_batches(list(training.train_stream(lambda: model, iter(batches), SPEC, s, 1)))
-    alone = pa.concat_tables([
-        training.train_shard(model, _feed_table(y[:10], words[:10]), SPEC, s, 1, 4),
-        training.train_shard(model, _feed_table(y[10:], words[10:]), SPEC, s, 1, 6),
-    ])
+    # Uneven Arrow batches (one empty): mini-batches cut across them.
+    batches = [table.slice(0, 4).to_batches()[0], pa.RecordBatch.from_pylist([], schema=table.schema),
+               table.slice(4, 9).to_batches()[0], table.slice(13).to_batches()[0]]
+    streamed = pa.Table.from_batches(list(training.train_stream(lambda: model, iter(batches), SPEC, s, 1, 6)))
+    alone = training.train_shard(model, _feed_table(y, words), SPEC, s, 1, 6)
     assert streamed.to_pylist() == alone.to_pylist()
-    steps = [r["row"] for r in streamed.to_pylist() if r["kind"] == "l"]
-    assert steps == [4] * 4 + [6] * 3
+    steps = [r["step"] for r in streamed.to_pylist() if r["kind"] == "l"]
+    assert steps == [0, 1, 2, 3, 4, 5]
+    assert list(training.train_stream(lambda: model, iter([]), SPEC, s, 1, 6)) == []
 
 
 def _separable(spark, n, seed):
