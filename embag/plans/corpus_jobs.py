@@ -93,8 +93,9 @@ def ingest_labeled_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ingest(spark: SparkSession, data_dir: str, out: str) -> None:
     # One pass reads, de-duplicates and classifies the lines; the three outputs are
-    # written from that checkpoint instead of re-reading the raw lines three times.
-    classified = cut_lineage(src.classify_lines(lines_table(spark, data_dir)))
+    # written from that checkpoint instead of re-reading the raw lines three times. The
+    # checkpoint holds each raw line once; text and label are cut from it again.
+    classified = src.with_fields(cut_lineage(src.line_status(lines_table(spark, data_dir))))
     src.corpus_of(classified).write.mode("overwrite").parquet(f"{out}/corpus")
     src.quarantine_of(classified).write.mode("overwrite").parquet(f"{out}/quarantine")
     src.report_of(classified).write.mode("overwrite").parquet(f"{out}/report")

@@ -35,23 +35,27 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.select(*LINE_COLUMNS).distinct()
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add ``clean``, ``status`` ('blank', 'malformed', 'kept'), ``text`` and ``label``."""
+def line_status(lines: DataFrame) -> DataFrame:
+    """Distinct lines with ``status`` ('blank', 'malformed', 'kept')."""
     clean = clean_line("line")
-    df = distinct_lines(lines).withColumn("clean", clean)
-    status = (
-        F.when(F.length("clean") == 0, F.lit("blank"))
-        .when(~has_tab("clean"), F.lit("malformed"))
-        .otherwise(F.lit("kept"))
-    )
-    kept = status == "kept"
-    return (
-        df.withColumn("status", status)
-        .withColumn("text", F.when(kept, field("clean", 0)))
-        .withColumn("label", F.when(kept, field("clean", 1)))
+    return distinct_lines(lines).withColumn(
+        "status",
+        F.when(F.length(clean) == 0, F.lit("blank")).when(~has_tab(clean), F.lit("malformed")).otherwise(F.lit("kept")),
     )
 
 
+def with_fields(statused: DataFrame) -> DataFrame:
+    """Add ``clean``, ``text`` and ``label`` to lines with a ``status``."""
+    kept = F.col("status") == "kept"
+    df = statused.withColumn("clean", clean_line("line"))
+    return df.withColumn("text", F.when(kept, field("clean", 0))).withColumn("label", F.when(kept, field("clean", 1)))
+
+
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Add ``clean``, ``status`` ('blank', 'malformed', 'kept'), ``text`` and ``label``."""
+    return with_fields(line_status(lines))
+
+
 def parse_text_label(lines: DataFrame) -> DataFrame:
     """``(line_id, text, label, malformed)`` for every distinct non-blank line."""
     return (
