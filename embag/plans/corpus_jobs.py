@@ -171,8 +171,10 @@ def featurize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model-ready samples of the corpus, written with the vocabulary and label index."""
     out = job_dir(spark, "featurize_corpus", stable_key(table_path(data_dir, "corpus_lines")))
     corpus = corpus_table(spark, data_dir)
-    v = corpus_vocab(spark, data_dir)
-    labels = corpus_labels(spark, data_dir)
+    # The dictionaries are small (vocabulary cap, class set); each is computed once and
+    # serves both its file and the feature lookups.
+    v = cut_lineage(corpus_vocab(spark, data_dir))
+    labels = cut_lineage(corpus_labels(spark, data_dir))
     dicts.write_vocab_file(v, out)
     dicts.write_label_file(labels, out)
     corpus_features(corpus, v, labels).write.mode("overwrite").parquet(f"{out}/features")
@@ -323,10 +325,12 @@ def dataset_rows(corpus_ordered: DataFrame, labels: DataFrame) -> DataFrame:
 def build_dataset_bundle(spark: SparkSession, data_dir: str, folder: str, vocab_size: int = VOCAB_SIZE) -> str:
     """Write the corpus, its label index and vocabulary as a bundle and its length profile
     next to it."""
-    ordered = ordered_corpus(spark, data_dir)
-    labels = vocab.build_label_index(ordered)
-    v = vocab.vocab_from_corpus(ordered, vocab_size)
-    write_dataset_bundle(dataset_rows(ordered, labels), labels, v, folder)
+    corpus = corpus_table(spark, data_dir)
+    # The dictionaries need no positions, so they come from the corpus table directly
+    # (first occurrences are ordered by file and line), each computed once.
+    labels = cut_lineage(vocab.build_label_index(corpus))
+    v = cut_lineage(vocab.vocab_from_corpus(corpus, vocab_size))
+    write_dataset_bundle(dataset_rows(src.with_file_order(corpus), labels), labels, v, folder)
     bundle = read_dataset_bundle(spark, folder)
     profile.text_length_stats(bundle.rows).write.mode("overwrite").json(f"{folder}/length_stats")
     return folder
