@@ -11,7 +11,7 @@ from embag.operators import metrics, model
 from embag.operators import split as split_ops
 from embag.operators.scoring import logits_of, predict, text_features
 from embag.plans import corpus_jobs as cj
-from embag.session import job_dir, stable_key
+from embag.session import cut_lineage, job_dir, stable_key
 from embag.sources.corpus import with_file_order
 from embag.sources.model_bundle import ModelBundle, load_model_bundle, save_model_bundle
 from embag.sources.tables import read_table, table_path
@@ -25,11 +25,12 @@ FIXTURE_HIDDEN = 8
 def fixture_bundle(spark: SparkSession, data_dir: str) -> ModelBundle:
     """The fixture model over the corpus dictionaries: 10,000 word rows, 200,000 buckets,
     embedding 8, hidden 8, one class per corpus label."""
-    labels = cj.corpus_labels(spark, data_dir)
+    # Both dictionaries are small (class set, vocabulary cap) and used several times.
+    labels = cut_lineage(cj.corpus_labels(spark, data_dir))
     n_classes = labels.count()
     spec = model.ModelSpec(n_words=FIXTURE_WORDS, n_classes=n_classes, embed_dim=FIXTURE_DIM,
                            hidden_size=FIXTURE_HIDDEN, ngram_size=cj.NGRAM_SIZE, max_len=cj.MAX_LEN)
-    return ModelBundle(model.fixture_weights(spark, spec), cj.corpus_vocab(spark, data_dir), labels, spec)
+    return ModelBundle(model.fixture_weights(spark, spec), cut_lineage(cj.corpus_vocab(spark, data_dir)), labels, spec)
 
 
 def _corpus_features(spark: SparkSession, data_dir: str, bundle: ModelBundle) -> DataFrame:
@@ -40,7 +41,10 @@ def _corpus_features(spark: SparkSession, data_dir: str, bundle: ModelBundle) ->
 def scored_corpus(spark: SparkSession, data_dir: str, outputs=("logits",)) -> DataFrame:
     """Every corpus row featurized and scored with the fixture model: row_id, label_id,
     logits (and pooled), pred."""
-    b = fixture_bundle(spark, data_dir)
+    return _scored_with(spark, data_dir, fixture_bundle(spark, data_dir), outputs)
+
+
+def _scored_with(spark: SparkSession, data_dir: str, b: ModelBundle, outputs=("logits",)) -> DataFrame:
     feats = _corpus_features(spark, data_dir, b)
     scored = logits_of(feats, model.fixture_arrays(b.spec), b.spec, ["row_id", "label_id"], outputs)
     return predict(scored)
@@ -97,8 +101,9 @@ def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def per_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-class counts, precision, recall and F1 with the class labels."""
-    b_labels = cj.corpus_labels(spark, data_dir)
-    pc = metrics.per_class_metrics(scored_corpus(spark, data_dir))
+    b = fixture_bundle(spark, data_dir)
+    b_labels = b.labels
+    pc = metrics.per_class_metrics(_scored_with(spark, data_dir, b))
     return pc.join(b_labels, pc["class"] == b_labels["label_id"], "left").select(
         F.col("class").alias("label_id"), "label", "n_true", "n_pred", "tp", "precision", "recall", "f1"
     )
