@@ -196,8 +196,11 @@ def decode_documents(encoded: DataFrame, model_path: str, id_col: str = "doc_id"
     return encoded.select(id_col, text(F.col(ids_col)).alias("text"))
 
 
-def document_pieces(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Piece ids of every document. The model is ``model_path``, by default the file
-    ``piece_bpe_32k.model`` in the folder that the variable TOKENIZER_DIR names."""
-    model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
-    return encode_documents(input_table(spark, data_dir, "documents", "doc_id", "text"), model_path)
+def default_model_path() -> str:
+    """``piece_bpe_32k.model`` in the folder that the variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Piece ids of every document."""
+    return encode_documents(input_table(spark, data_dir, "documents", "doc_id", "text"), default_model_path())
