@@ -118,9 +118,23 @@ def with_next(docs: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
     return placed.where(~F.col("guest")).drop("guest")
 
 
-def likeness(differing: Column, left: str, right: str) -> Column:
-    """The share of both texts' passages that they have in common; 1 for two empty texts."""
-    total = F.size(left) + F.size(right)
+def _cut_in_place(rows: DataFrame) -> DataFrame:
+    """Checkpoint rows that are partitioned by range, so that Spark still knows it afterwards.
+
+    Then nothing that is grouped by range and place is shuffled again. Adaptive execution
+    would forget the partitioning, so it is off for this one step.
+    """
+    conf, setting = rows.sparkSession.conf, "spark.sql.adaptive.enabled"
+    adaptive = conf.get(setting)
+    conf.set(setting, "false")
+    try:
+        return cut_lineage(rows)
+    finally:
+        conf.set(setting, adaptive)
+
+
+def likeness(differing: Column, total: Column) -> Column:
+    """The share of both texts' ``total`` passages that they have in common; 1 for two empty texts."""
     return F.when(total == 0, 1.0).otherwise(1 - F.coalesce(differing, F.lit(0)) / total)
 
 
@@ -140,7 +154,7 @@ def compare_versions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     rows = texts.withColumn("edited", edited).select(
         "range", "place", "id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), passages(F.col("text")).alias("own"),
         passages(F.col("edited")).alias("changed"), passages(F.col("following.text")).alias("next"))
-    rows = cut_lineage(rows)
+    rows = _cut_in_place(rows)
 
     keys = ["range", "place", "version"]
     one = lambda digests: F.transform(digests, lambda d: F.struct(d.alias("digest"), F.lit(1).cast("long").alias("n")))
@@ -152,11 +166,12 @@ def compare_versions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     pairs = rows.select("range", "place", "own", F.explode(F.array(*(F.struct(F.lit(v).alias("version"), F.col(v).alias("other")) for v in ("changed", "next")))).alias("v"))
     found = differing_passages(pairs.select("range", "place", "own", "v.*"), keys, "own", "other")
     found = found.groupBy("range", "place").agg(*(F.max(F.when(F.col("version") == v, F.col("differing"))).alias(f"{v}_differing") for v in ("changed", "next")))
-    joined = rows.join(prints, ["range", "place"], "left").join(found, ["range", "place"], "left")
+    sizes = [F.size(v).alias(f"{v}_size") for v in ("own", "changed", "next")]
+    joined = rows.select("range", "place", "id", "n_chars", "edited_sha256", *sizes).join(prints, ["range", "place"], "left").join(found, ["range", "place"], "left")
     return joined.select(
         F.col("id").alias(id_col), "n_chars", "edited_sha256", F.coalesce("own_print", F.lit("")).alias("fingerprint"),
         F.coalesce("changed_print", F.lit("")).alias("edited_fingerprint"),
-        likeness(F.col("changed_differing"), "own", "changed").alias("near_edited"), likeness(F.col("next_differing"), "own", "next").alias("near_next"))
+        likeness(F.col("changed_differing"), F.col("own_size") + F.col("changed_size")).alias("near_edited"), likeness(F.col("next_differing"), F.col("own_size") + F.col("next_size")).alias("near_next"))
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
