@@ -19,7 +19,7 @@ from embag.session import cut_lineage
 
 TABLES = 3
 # Cells per table of a fingerprint, and how many times larger each further try is.
-CELLS, LARGER = 8, 16
+CELLS, LARGER = 8, 64
 PEELINGS = 9
 # A passage ends at white space after a sign that is neither letter nor digit.
 PASSAGE_ENDS = r"(?<=[^\p{L}\p{N}\s])\s+|\n+"
