@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 
 from embag.functions.logits import cross_entropy
 from embag.functions.ngrams import numpy_ngram_ids
-from embag.operators.model import MODEL_BROADCAST_LIMIT, WEIGHTS_SCHEMA, ModelSpec
+from embag.operators.model import WEIGHTS_SCHEMA, ModelSpec
 from embag.session import cut_lineage
 
 EMBEDDING_TENSORS = (0, 1, 2)
@@ -56,8 +56,9 @@ class TrainSettings:
     learning_rate: float = 0.001
     patience: int = 5
     seed: int = 0
-    # Most shards per epoch; None means the session's default parallelism (task slots).
-    max_shards: int | None = None
+    # Most shards per epoch. Part of the settings, as the weights depend on it; a cluster
+    # with fewer task slots trains the same shards in several waves.
+    max_shards: int = 64
     # Shards are not made smaller than this, so small data is not spread thin.
     min_rows_per_shard: int = 20_000
     # Validation rows scored by one task (each scoring task loads the model once).
@@ -311,11 +312,10 @@ def _shard_result(rows, tables, uses, dense, n_rows, losses, epoch, shard) -> pa
     return pa.concat_tables(parts)
 
 
-def shard_count(n_rows: int, s: TrainSettings, parallelism: int) -> int:
-    """One shard per ``min_rows_per_shard`` rows, at most ``max_shards`` (by default the
-    session's parallelism, so every shard trains in the same wave)."""
-    cap = s.max_shards if s.max_shards is not None else parallelism
-    return max(1, min(cap, n_rows // s.min_rows_per_shard))
+def shard_count(n_rows: int, s: TrainSettings) -> int:
+    """One shard per ``min_rows_per_shard`` rows, at most ``max_shards``. Both are
+    settings, so the same rows and settings give the same shards on any cluster."""
+    return max(1, min(s.max_shards, n_rows // s.min_rows_per_shard))
 
 
 def average_shards(results: DataFrame) -> DataFrame:
@@ -401,11 +401,9 @@ def fit(train: DataFrame, validation: DataFrame | None, spec: ModelSpec, s: Trai
     from where workers read it; ``best_dir`` of the result names the kept one."""
     from embag.sources.model_store import ModelSource, remove_folder, save_arrays
 
-    if spec.nbytes() > MODEL_BROADCAST_LIMIT:
-        raise ValueError(f"model of {spec.nbytes()} bytes exceeds the limit of {MODEL_BROADCAST_LIMIT}")
     spark = train.sparkSession
     n_rows = train.count()
-    shards = shard_count(n_rows, s, spark.sparkContext.defaultParallelism)
+    shards = shard_count(n_rows, s)
     seed = int(s.seed)
     model = init_weights(spec, seed)
     current = save_arrays(model, f"{work_dir}/init")

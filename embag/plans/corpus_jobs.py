@@ -15,7 +15,7 @@ from embag.sources import corpus as src
 from embag.sources import dictionaries as dicts
 from embag.sources import records
 from embag.sources.dataset_bundle import read_dataset_bundle, write_dataset_bundle
-from embag.sources.tables import read_table, table_path
+from embag.sources.tables import read_table, table_path, table_version
 from embag.sources.text_files import write_text_files
 
 VOCAB_SIZE = 10000
@@ -28,15 +28,14 @@ def lines_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_dir(spark: SparkSession, data_dir: str) -> str:
-    return job_dir(spark, "ingest_labeled_corpus", stable_key(table_path(data_dir, "corpus_lines")))
+    return job_dir(spark, "ingest_labeled_corpus", stable_key(table_version(spark, data_dir, "corpus_lines")))
 
 
 def corpus_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parsed corpus ``(row_id, file_name, line_no, text, label)``.
 
-    The raw lines are read, de-duplicated and validated once per application (by
-    :func:`ingest_labeled_corpus`, into the shared job folder); every corpus job reads
-    that table. A job that needs the corpus in several branches (vocabulary, label
+    The raw lines are read, de-duplicated and validated once per application and version
+    of the input (into the shared job folder); every corpus job reads that table. A job that needs the corpus in several branches (vocabulary, label
     index, features) thus scans a column-pruned Parquet table instead of repeating the
     de-duplicating shuffle of all raw lines in each branch.
     """
@@ -83,12 +82,9 @@ def malformed_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_labeled_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the validated corpus table, the quarantine of malformed lines and the line
-    report; return the corpus table as stored. Reruns overwrite the same folder with the
-    same rows."""
-    out = ingest_dir(spark, data_dir)
-    _ingest(spark, data_dir, out)
-    built_once(spark, out, lambda: None)
-    return spark.read.parquet(f"{out}/corpus")
+    report; return the corpus table as stored. A rerun on unchanged input returns the table
+    already written, and changed input gets a new folder, so results being read stay."""
+    return corpus_table(spark, data_dir)
 
 
 def _ingest(spark: SparkSession, data_dir: str, out: str) -> None:

@@ -183,15 +183,24 @@ def saved_fixture(spark: SparkSession, data_dir: str, job: str) -> ModelBundle:
     return load_model_bundle(spark, model_dir)
 
 
+def report_scores(scores: DataFrame, folder: str, preview_rows: int = 5) -> DataFrame:
+    """Write and return how many rows were scored and the first few of them, by file name."""
+    first = scores.orderBy("Filename", "Class").limit(preview_rows).agg(F.sort_array(F.collect_list(F.struct("Filename", "Class"))).alias("preview"))
+    scores.agg(F.count(F.lit(1)).alias("n_rows")).join(first).write.mode("overwrite").json(folder)
+    return scores.sparkSession.read.schema("n_rows long, preview array<struct<Filename:string,Class:string>>").json(folder)
+
+
 def score_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batch-score the document folder with a saved bundle, write the score files and
-    return them as written."""
+    """Batch-score the document folder with a saved bundle, write the score files and a
+    report of their size with a preview, and return the scores as written."""
     from embag.sources.records import write_scores
 
     bundle = saved_fixture(spark, data_dir, "score_documents_job")
-    out = job_dir(spark, "score_documents_job", stable_key(table_path(data_dir, "score_docs"))) + "/scores"
-    write_scores(score_documents(read_text_files(spark, data_dir), bundle), out, mode="overwrite")
-    return spark.read.parquet(out)
+    out = job_dir(spark, "score_documents_job", stable_key(table_path(data_dir, "score_docs")))
+    write_scores(score_documents(read_text_files(spark, data_dir), bundle), f"{out}/scores", mode="overwrite")
+    scores = spark.read.parquet(f"{out}/scores")
+    report_scores(scores, f"{out}/report")
+    return scores
 
 
 def scored_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,7 +210,8 @@ def scored_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score even and odd document ids in two runs, then read both outputs as one table."""
+    """Score even and odd document ids in two runs, then read both outputs as one table
+    and report its size."""
     from embag.sources.records import read_scores, write_scores
 
     bundle = saved_fixture(spark, data_dir, "union_scores")
@@ -210,7 +220,9 @@ def union_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, parity in (("even", 0), ("odd", 1)):
         part = documents_from_files(files.where(F.col("doc_id") % 2 == parity))
         write_scores(score_documents(part, bundle), f"{base}/{name}", mode="overwrite")
-    return read_scores(spark, [f"{base}/even", f"{base}/odd"])
+    scores = read_scores(spark, [f"{base}/even", f"{base}/odd"])
+    report_scores(scores, f"{base}/report")
+    return scores
 
 
 def score_corpus_texts(spark: SparkSession, data_dir: str) -> DataFrame:

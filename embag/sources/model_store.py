@@ -13,8 +13,8 @@ import json
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.dataset as pads
 import pyarrow.fs as pafs
-import pyarrow.parquet as pq
 
 _CACHE: dict[str, dict[int, np.ndarray]] = {}
 
@@ -55,40 +55,46 @@ def _remember(key: str, arrays: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
 
 
 def load_arrays(folder: str) -> dict[int, np.ndarray]:
-    """The arrays written by :func:`save_arrays`, read once per process."""
+    """The arrays written by :func:`save_arrays`, read once per process. On a mounted file
+    system they are mapped, so the workers of one machine share their memory."""
     hit = _CACHE.get(folder)
     if hit is not None:
         return hit
+    # The model kept so far goes before the next one comes.
+    _CACHE.clear()
     fs, path = _fs(folder)
     with fs.open_input_stream(f"{path}/shapes.json") as f:
         shapes = json.loads(f.read().decode("utf-8"))
     out = {}
     for t, shape in shapes.items():
-        with fs.open_input_file(f"{path}/tensor-{t}.bin") as f:
+        file = f"{path}/tensor-{t}.bin"
+        local = isinstance(fs, pafs.LocalFileSystem) and all(shape)
+        with pa.memory_map(file) if local else fs.open_input_file(file) as f:
             buf = f.read_buffer()
         out[int(t)] = np.frombuffer(buf, dtype=np.float32).reshape(shape)
     return _remember(folder, out)
 
 
 def read_weight_table(folder: str, shapes: dict[int, tuple[int, int]]) -> dict[int, np.ndarray]:
-    """Arrays of a ``(tensor, row, vec)`` Parquet weight table, read once per process."""
+    """Arrays of a ``(tensor, row, vec)`` Parquet weight table, read once per process.
+
+    The arrays are filled batch by batch, so reading takes little more memory than they do.
+    """
     key = "weights:" + folder
     hit = _CACHE.get(key)
     if hit is not None:
         return hit
+    _CACHE.clear()
     fs, path = _fs(folder)
-    table = pq.read_table(path, filesystem=fs, columns=["tensor", "row", "vec"])
-    tensors = table.column("tensor").to_numpy()
-    rows = table.column("row").to_numpy()
-    vecs = table.column("vec").combine_chunks()
-    out = {}
-    for t, (nr, nc) in shapes.items():
-        arr = np.zeros((nr, nc), dtype=np.float32)
-        sel = np.nonzero(tensors == t)[0]
-        if len(sel):
-            flat = vecs.take(pa.array(sel)).flatten().to_numpy(zero_copy_only=False).astype(np.float32)
-            arr[rows[sel]] = flat.reshape(len(sel), nc)
-        out[t] = arr
+    out = {t: np.zeros(shape, dtype=np.float32) for t, shape in shapes.items()}
+    table = pads.dataset(path, filesystem=fs, format="parquet")
+    for batch in table.to_batches(columns=["tensor", "row", "vec"], batch_size=8192, batch_readahead=1, fragment_readahead=1):
+        tensors, rows, vecs = batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(2)
+        for t in np.unique(tensors):
+            if t in out:
+                own = np.flatnonzero(tensors == t)
+                values = vecs.take(pa.array(own)).flatten().to_numpy(zero_copy_only=False)
+                out[t][rows[own]] = values.reshape(len(own), -1)
     return _remember(key, out)
 
 

@@ -27,15 +27,15 @@ def read_result_records(spark: SparkSession, folders: Sequence[str] | str, schem
 
 
 def log_metrics(df: DataFrame, step: str, folder: str, names: Sequence[str], ordinal: str | None = None) -> str:
-    """Append ``(run_id, step, name, ordinal, value)`` rows, one per named column of ``df``."""
+    """Append ``(run_id, step, name, ordinal, value)`` rows, one per named column of ``df``.
+    Metrics that the table already has are not logged again."""
     long = df.unpivot(
         ["run_id"] + ([ordinal] if ordinal else []), list(names), "name", "value"
     ).select(
         "run_id", F.lit(step).alias("step"), "name",
         (F.col(ordinal) if ordinal else F.lit(0)).cast("bigint").alias("ordinal"), F.col("value").cast("double")
     )
-    long.write.mode("append").parquet(folder)
-    return folder
+    return append_metrics(long, folder, ["run_id", *METRIC_KEY])
 
 
 def read_existing(spark: SparkSession, folder: str, schema: str) -> DataFrame | None:
@@ -52,14 +52,14 @@ METRIC_SCHEMA = "run_id bigint, step string, name string, ordinal bigint, value
 METRIC_KEY = ["step", "name", "ordinal"]
 
 
-def append_metrics(rows: DataFrame, folder: str) -> str:
-    """Append metric rows whose ``(step, name, ordinal)`` is not in the table yet, so a
-    rerun of the same job appends nothing."""
+def append_metrics(rows: DataFrame, folder: str, key: Sequence[str] = tuple(METRIC_KEY)) -> str:
+    """Append metric rows whose ``key`` is not in the table yet, so a rerun of the same job
+    appends nothing."""
     spark = rows.sparkSession
-    rows = rows.select(*METRIC_COLUMNS).dropDuplicates(METRIC_KEY)
+    rows = rows.select(*METRIC_COLUMNS).dropDuplicates(list(key))
     existing = read_existing(spark, folder, METRIC_SCHEMA)
     if existing is not None:
-        rows = rows.join(existing.select(*METRIC_KEY), METRIC_KEY, "left_anti")
+        rows = rows.join(existing.select(*key), list(key), "left_anti")
     rows.write.mode("append").parquet(folder)
     return folder
 
