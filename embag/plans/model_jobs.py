@@ -109,6 +109,16 @@ def per_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which classes the model takes for which: rows per pair of true and predicted class,
+    and their share of the true class."""
+    b = fixture_bundle(spark, data_dir)
+    pairs = metrics.confusion(_scored_with(spark, data_dir, b))
+    predicted = b.labels.select(F.col("label_id").alias("predicted_id"), F.col("label").alias("predicted"))
+    return pairs.join(b.labels, "label_id", "left").join(predicted, "predicted_id", "left").select(
+        "label_id", "predicted_id", "label", "predicted", "n", "share")
+
+
 def batch_mean_metrics(spark: SparkSession, data_dir: str, batch_size: int = 32) -> DataFrame:
     """Unweighted means of per-batch metrics over file-order batches of 32."""
     scored = scored_corpus(spark, data_dir)
