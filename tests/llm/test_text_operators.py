@@ -5,6 +5,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 import sentencepiece
 import xxhash
@@ -110,6 +111,27 @@ def test_scores_are_probabilities_learned_from_the_marked_rows(spark):
         assert -100 < row.score < 0
 
 
+def test_frequent_tokens_depend_on_the_one_before(spark):
+    ways = [("red apple", True), ("green pear", True)] * 20
+    asked = [("red apple", False), ("red pear", False)]
+    rows = [(i, text, learn) for i, (text, learn) in enumerate(ways + asked)]
+    found = {r.doc_id: r.score for r in language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string, learn boolean")).collect()}
+    assert found[40] > found[41] + 1
+
+
+def test_probabilities_of_frequent_tokens_sum_to_one():
+    # Made-up counts: three tokens, seen 6, 3 and 3 times, and the pairs 0-1, 0-2 and 1-0.
+    learned = np.array([6, 3, 3])
+    pairs, seen = np.array([1, 2, 1 << language_model.PLACE_BITS]), np.array([2, 3, 3])
+    total = learned + np.array([2, 1, 0])
+    rest = 1 - np.array([5, 3, 0]) / total
+    model = language_model.Frequent(learned > 0, np.zeros(3), language_model.MEMORY * learned / 12, rest,
+                                    np.append(pairs, np.iinfo(np.int64).max), np.append(seen / total[[0, 0, 1]], 0.0))
+    for before in ([0], [1, 0], [2, 2, 1]):
+        last = [model.log10(np.array([*before, t]), np.array([len(before) + 1]), 0)[-1] for t in range(3)]
+        assert sum(10 ** x for x in last) == pytest.approx(1)
+
+
 def test_url_rules_and_learned_verdicts(spark):
     rows = [(i, f"http://{'spam' if i % 2 else 'good'}{i}.example.com/{'de' if i % 2 else 'fr'}/{i}") for i in range(200)]
     odd = [(900, None), (901, "no scheme"), (902, "http://A.Example.ORG/es/1?x=/en/"), (903, "http://xorg/fr/"), (904, "http://example.org/en/12")]
