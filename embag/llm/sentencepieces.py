@@ -4,7 +4,8 @@ The model file is parsed directly; its normaliser, white-space marker, piece sco
 byte fallback are rebuilt as a ``tokenizers`` pipeline. Where no piece spans a word start,
 as in models that split at white space, texts are cut at word starts and each distinct
 word is encoded once per worker, in multithreaded batches. Every distinct word's ids are
-compared with the reference library's; where they differ, the latter's are used.
+compared with the reference library's; where they differ, the latter's are used. It is also
+decoded again: a text whose words all come back does so too, any other is decoded whole.
 """
 
 from __future__ import annotations
@@ -14,9 +15,11 @@ import re
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +33,10 @@ WORD = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
 MODEL_FILE = "piece_bpe_32k.model"
 # Distinct words a worker remembers; beyond it the memory starts afresh.
 REMEMBERED = 400_000
+# New words encoded as one string.
+JOINED = 64
+# Text encoded at once: many new words at a time cost far less each than few.
+RUN_BYTES = 4 << 20
 # Piece types of the model format.
 NORMAL, UNKNOWN, BYTE, USER_DEFINED = 1, 2, 6, 4
 
@@ -83,8 +90,9 @@ class PieceModel:
         self.bytes_of = [bytes([int(p[3:5], 16)]) if t == BYTE else " ⁇ ".encode() if t == UNKNOWN
                          else b"" if t == 3 else p.replace(MARK, " ").encode()
                          for p, t in zip(self.pieces, self.types, strict=True)]
-        self.known: dict[str, list[int]] = {}
+        self.widths = np.array([len(b) for b in self.bytes_of])
         self.differing = 0
+        self._forget()
 
     def _normalizer(self) -> normalizers.Normalizer:
         steps = [normalizers.Precompiled(self.charsmap)] if self.charsmap else []
@@ -118,32 +126,77 @@ class PieceModel:
         text = self.normalizer.normalize_str(text) if self.charsmap or self.squeeze else text.replace(" ", MARK)
         return MARK + text if self.dummy_prefix and text else text
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """Piece ids of each text, equal to the reference library's."""
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[bool]]:
+        """The texts' piece ids in a row, each text's number of ids, and whether it decodes to itself."""
         spelled = [self.normalize(t) for t in texts]
         words = [WORD.findall(s) if self.whole_words else [s] * bool(s) for s in spelled]
         if len(self.known) > REMEMBERED:
-            self.known = {}
-        self._learn(list({w for ws in words for w in ws if w not in self.known}))
-        known = self.known
-        return [[i for w in ws for i in known[w]] for ws in words]
+            self._forget()
+        self._learn(list(set(chain.from_iterable(words)).difference(self.known)))
+        ends = np.cumsum([0, *map(len, words)])
+        word = np.fromiter(map(self.known.__getitem__, chain.from_iterable(words)), np.int64, int(ends[-1]))
+        sizes = self.sizes[word]
+        last = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self.ids[np.arange(last[-1]) + np.repeat(self.starts[word] - last[:-1], sizes)]
+        bounds = last[ends]
+        changed = np.diff(np.concatenate([[0], np.cumsum(~self.exact[word])])[ends])
+        same = [self.decode(ids[a:b].tolist()) == text if n else self._bare(s.replace(MARK, " ")) == text
+                for text, s, a, b, n in zip(texts, spelled, bounds[:-1], bounds[1:], changed, strict=True)]
+        return ids, np.diff(bounds), same
+
+    def _forget(self) -> None:
+        """Start the memory of words afresh: their places, and by place their ids and whether these spell the word."""
+        self.known: dict[str, int] = {}
+        self.ids, self.starts, self.sizes, self.exact = np.zeros(0, np.int32), *np.zeros((2, 0), np.int64), np.zeros(0, bool)
 
     def _learn(self, words: list[str]) -> None:
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        # The reference library puts the marker before a text itself.
-        checkable = self.dummy_prefix and not self.charsmap and not self.squeeze
-        plain = [w.removeprefix(MARK) if self.dummy_prefix else w for w in words]
-        expected = self.reference.encode(plain) if checkable else [None] * len(words)
-        for word, own, bare, ref in zip(words, found, plain, expected, strict=True):
-            ids = own.ids
-            if ref is not None and bare and word.startswith(MARK) and ids != ref:
-                self.differing += 1
-                ids = ref
-            self.known[word] = ids
+        self._learn_joined([w for w in words if self.whole_words and w[0] == MARK != w[-1]])
+        self._learn_each([w for w in words if w not in self.known])
+
+    def _learn_joined(self, words: list[str]) -> None:
+        """Learn words that start with the marker from longer strings, as no piece spans their starts.
+
+        Learns none of them if any doesn't decode to itself or the reference library differs.
+        """
+        lines = ["".join(words[i:i + JOINED]) for i in range(0, len(words), JOINED)]
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)]
+        ids = np.fromiter(chain.from_iterable(found), np.int32)
+        if self._checkable() and self.reference.encode([s[1:] for s in lines], num_threads=1) != found:
+            return
+        plain = [w.replace(MARK, " ").encode() for w in words]
+        if b"".join(map(self.bytes_of.__getitem__, chain.from_iterable(found))) != b"".join(plain):
+            return
+        ends, reached = np.cumsum([len(w) for w in plain]), np.cumsum(self.widths[ids])
+        last = np.searchsorted(reached, ends)
+        if (reached[last] == ends).all():
+            self._remember(words, ids, np.diff(last, prepend=-1), np.ones(len(words), bool))
+
+    def _learn_each(self, words: list[str]) -> None:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        if self._checkable():
+            expected = self.reference.encode([w.removeprefix(MARK) for w in words], num_threads=1)
+            for i, (word, own, ref) in enumerate(zip(words, found, expected, strict=True)):
+                if own != ref and len(word) > 1 and word.startswith(MARK):
+                    self.differing += 1
+                    found[i] = ref
+        exact = [b"".join(map(self.bytes_of.__getitem__, ids)) == w.replace(MARK, " ").encode() for w, ids in zip(words, found, strict=True)]
+        self._remember(words, np.fromiter(chain.from_iterable(found), np.int32), np.fromiter(map(len, found), np.int64), np.array(exact, bool))
+
+    def _checkable(self) -> bool:
+        """Whether the reference library encodes spelled words as they are, but for the marker it puts first."""
+        return self.dummy_prefix and not self.charsmap and not self.squeeze
+
+    def _remember(self, words: list[str], ids: np.ndarray, sizes: np.ndarray, exact: np.ndarray) -> None:
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
+        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
+        self.sizes, self.exact = np.concatenate([self.sizes, sizes]), np.concatenate([self.exact, exact])
+        self.ids = np.concatenate([self.ids, ids])
 
     def decode(self, ids: list[int]) -> str:
         """The text that the pieces spell; broken UTF-8 becomes U+FFFD."""
-        text = b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
+        return self._bare(b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace"))
+
+    def _bare(self, text: str) -> str:
         return text.removeprefix(" ") if self.dummy_prefix else text
 
 
@@ -152,6 +205,14 @@ def load_model(path: str) -> PieceModel:
     return PieceModel(path)
 
 
+def _runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Rows of about ``RUN_BYTES`` of text in the second column, which bounds memory."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
+    starts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // RUN_BYTES, prepend=-1)).tolist()
+    for start, end in zip(starts, [*starts[1:], batch.num_rows], strict=True):
+        yield batch.slice(start, end - start)
+
+
 def encode_documents(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id_col, n_tokens long, token_ids array<int>, round_trip boolean)`` per row.
 
@@ -165,19 +226,14 @@ def encode_documents(docs: DataFrame, model_path: str, id_col: str = "doc_id", t
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load_model(SparkFiles.get(name))
-        for whole in batches:
-            for start in range(0, whole.num_rows, 256):
-                batch = whole.slice(start, 256)
-                texts = batch.column(1).to_pylist()
-                ids = model.encode([t or "" for t in texts])
-                sizes = np.array([len(x) for x in ids], np.int64)
-                flat = np.fromiter((i for x in ids for i in x), np.int32, int(sizes.sum()))
-                ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-                missing = pa.array([t is None for t in texts])
-                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(flat), mask=missing)
-                same = pa.array([None if t is None else model.decode(x) == t for t, x in zip(texts, ids, strict=True)], pa.bool_())
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), lists, same],
-                                                 names=[id_col, "n_tokens", "token_ids", "round_trip"])
+        for batch in chain.from_iterable(map(_runs, batches)):
+            texts = batch.column(1).to_pylist()
+            ids, sizes, same = model.encode([t or "" for t in texts])
+            missing = pa.array([t is None for t in texts])
+            ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), pa.ListArray.from_arrays(ends, pa.array(ids), mask=missing),
+                                              pa.array(same, mask=missing.to_numpy(zero_copy_only=False))],
+                                             names=[id_col, "n_tokens", "token_ids", "round_trip"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {id_type}, n_tokens long, token_ids array<int>, round_trip boolean")

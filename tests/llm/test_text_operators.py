@@ -93,6 +93,23 @@ def test_pieces_equal_the_reference_and_decode_back(docs, texts):
     for row in encoded.collect():
         text = texts[row.doc_id]
         assert row.token_ids == (None if text is None else reference.encode(text)), row.doc_id
+        assert row.round_trip == (None if text is None else reference.decode(row.token_ids) == text), row.doc_id
+
+
+def test_pieces_of_texts_with_the_marker_in_them():
+    model = sentencepieces.PieceModel(sentencepieces.default_model_path())
+    texts = ["a▁b", "▁", "  a  b ", "x ▁ ▁▁", "", "a b a", "é\x00\U0001f600"]
+    ids, sizes, same = model.encode(texts)
+    ends = np.cumsum(sizes).tolist()
+    found = [ids[end - n:end].tolist() for end, n in zip(ends, sizes.tolist(), strict=True)]
+    assert found == [model.reference.encode(t) for t in texts]
+    assert same == [model.decode(i) == t for i, t in zip(found, texts, strict=True)]
+    assert same == ["▁" not in t for t in texts]
+
+
+def test_decoding_gives_the_texts_back(docs, texts):
+    path = sentencepieces.default_model_path()
+    encoded = sentencepieces.encode_documents(docs, path)
     decoded = {r.doc_id: r.text for r in sentencepieces.decode_documents(encoded, path).collect()}
     assert decoded == dict(enumerate(texts))
 
