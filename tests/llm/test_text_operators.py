@@ -136,6 +136,20 @@ def test_frequent_tokens_depend_on_the_one_before(spark):
     assert found[40] > found[41] + 1
 
 
+def test_rare_tokens_and_pairs_count_as_frequent_ones_do(spark, monkeypatch):
+    ways = ["red apple pie", "green pear", "", "red apple", "blue plum"] * 4
+    asked = ["red apple", "red pear", "green apple", "new plum plum", "blue new new"]
+    rows = [(i, text, i < len(ways)) for i, text in enumerate(ways + asked)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, learn boolean")
+    score = lambda: {r.doc_id: (r.n_tokens, r.n_known, r.base_score, r.score) for r in language_model.score_texts(docs).collect()}
+    whole = score()
+    for tokens, pairs in ((50_000, 3), (4, 0)):
+        monkeypatch.setattr(language_model, "FREQUENT_TOKENS", tokens)
+        monkeypatch.setattr(language_model, "FREQUENT_PAIRS", pairs)
+        found = score()
+        assert found.keys() == whole.keys() and all(found[i] == pytest.approx(whole[i]) for i in whole)
+
+
 def test_probabilities_of_frequent_tokens_sum_to_one():
     # Made-up counts: three tokens, seen 6, 3 and 3 times, and the pairs 0-1, 0-2 and 1-0.
     learned = np.array([6, 3, 3])
