@@ -20,7 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from embag.llm.inputs import input_table
 
 # Elements whose content is never text of the page.
-HIDDEN = set("head script style noscript template svg math iframe object canvas audio video select textarea button".split())
+HIDDEN = set("head title script style noscript template svg math iframe object canvas audio video select textarea button".split())
+# What may stand in a head; anything else ends one that is open.
+IN_HEAD = set("base basefont bgsound link meta title noscript noframes style script template".split())
+# Hidden elements that the next block ends if their own end tag is missing, and what they may hold besides.
+ENDED = re.compile("<(/?)(title|noscript|svg|math|object|canvas|audio|video|select|button)(?![a-z0-9-])", re.IGNORECASE)
+HELD = set("option optgroup hr source track param".split())
 # Elements inside a block; all others begin and end one.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
              "span strike strong sub sup time tt u var wbr input".split())
@@ -39,6 +44,18 @@ ROLES = {"navigation": -9.0, "banner": -9.0, "contentinfo": -9.0, "complementary
 NEXT_ON_PAGE, SAME_PARENT = 0.3, 0.5
 
 
+def without_end(page: str) -> set[tuple[int, int]]:
+    """Line and column of the start tags in ``ENDED`` that have no end tag."""
+    begun: dict[str, list[int]] = {}
+    for tag in ENDED.finditer(page):
+        starts = begun.setdefault(tag[2].lower(), [])
+        if not tag[1]:
+            starts.append(tag.start())
+        elif starts:
+            starts.pop()
+    return {(page.count("\n", 0, at) + 1, at - page.rfind("\n", 0, at) - 1) for starts in begun.values() for at in starts}
+
+
 class Blocks(HTMLParser):
     """Collects a page's text blocks: text, parent of the block's element, log-odds of the
     enclosing elements, characters in links."""
@@ -50,6 +67,9 @@ class Blocks(HTMLParser):
         self.open: list[tuple[str, int, float, bool]] = [("", 0, 0.0, False)]
         self.count = self.links = self.linked = 0
         self.parts: list[str] = []
+        self.without_end = without_end(page)
+        # Numbers of the open elements that the next block ends.
+        self.loose: set[int] = set()
         self.feed(page)
         self.close()
         self.end_block()
@@ -60,7 +80,20 @@ class Blocks(HTMLParser):
             self.found.append((text, self.open[-2:][0][1], self.open[-1][2], self.linked))
         self.parts, self.linked = [], 0
 
+    def leave(self, place: int) -> None:
+        """End the open element at ``place`` and all within it."""
+        self.end_block()
+        del self.open[place:]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self.leave(-1)
+        elif tag == "body" and (heads := [i for i, o in enumerate(self.open) if o[0] == "head"]):
+            self.leave(heads[0])
+        if self.loose and tag not in INLINE and tag not in HELD:
+            if ended := [i for i, o in enumerate(self.open) if o[1] in self.loose]:
+                self.leave(ended[0])
+            self.loose.clear()
         if tag == "a":
             self.links = 1
         if tag in INLINE:
@@ -81,6 +114,8 @@ class Blocks(HTMLParser):
             elif name == "role":
                 odds += ROLES.get((value or "").lower(), 0.0)
         self.count += 1
+        if self.without_end and self.getpos() in self.without_end:
+            self.loose.add(self.count)
         self.open.append((tag, self.count, self.open[-1][2] + odds, self.open[-1][3] or tag in HIDDEN))
 
     def handle_endtag(self, tag: str) -> None:
@@ -97,6 +132,8 @@ class Blocks(HTMLParser):
         self.handle_starttag(tag, attrs)
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip():
+            self.leave(-1)
         if not self.open[-1][3]:
             self.parts.append(data)
             self.linked += self.links * len(data)

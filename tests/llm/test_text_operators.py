@@ -190,6 +190,16 @@ def test_main_text_leaves_out_boilerplate():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<script>x</script>") == ""
 
 
+def test_hidden_elements_without_end_tags_hide_only_themselves():
+    text = "This is a long sentence about the weather of today."
+    head = "<html><head><meta charset='utf-8'><title>Name</title>\n"
+    for page in (f"{head}<body><p>{text}</p>", f"{head}<p>{text}</p>", f"{head}{text}", f"{head}<b>{text}</b>", f"{head}</head><body><p>{text}",
+                 f"<title>Name</title><p>{text}", f"{head}<noscript><img src='x'></noscript><style>p {{}}</style><body>{text}",
+                 f"<body><div><button>Go<p>{text}</p></div>", f"<div>\n <select><option>One<option>Two<p>{text}</p></div>",
+                 f"<div><button><div>Go</div> there</button><p>{text}</p></div>"):
+        assert html_text.main_text(page) == text, page
+
+
 def test_minimum_cut_matches_brute_force():
     rng = random.Random(6)
     for _ in range(50):
