@@ -6,6 +6,9 @@ string of letters and digits: its shape (a regular expression), a word list of c
 names before it (a gazetteer), and the signs around it (its context). No vote is trusted
 by itself: expectation-maximisation estimates how reliable each labeler is from how they
 agree, and the estimated labels train a naive Bayes classifier that decides each span.
+Shorter strings, and strings with other signs, are judged where a credential name and ``=``
+or ``:`` stand before them. Two labelers always agree there, so agreement tells nothing of
+their reliability: it is set, and a classifier of its own learns from these spans.
 """
 
 from __future__ import annotations
@@ -31,7 +34,13 @@ CARD = f"[0-9][0-9{GAP}]*[0-9]"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 SECRET = "(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{16,}+"
-CREDENTIALS = r"(?i)\b(?:api|access|auth|bearer|credentials?|key|passphrase|passwd|password|private|pwd|secret|token)\b[^A-Za-z0-9]*$"
+NAMES = "api|access|auth|bearer|credentials?|key|passphrase|passwd|password|private|pwd|secret|token"
+CREDENTIALS = f"(?i)\\b(?:{NAMES})\\b[^A-Za-z0-9]*$"
+# A credential name, = or :, and what is assigned: up to the closing quote, or else to white space.
+LEAD = f"(?i)(?<![A-Za-z0-9])(?:{NAMES})[\"'\\]]{{0,2}}\\s{{0,3}}[=:]{{1,2}}>?\\s{{0,3}}"
+ASSIGNED = LEAD + "(?:\"[^\"\\n]{4,}+\"|'[^'\\n]{4,}+'|[^\\s\"'<>]{3,}[^\\s\"'<>.,;:)\\]}])"
+# The first sign of a candidate that is one only for the name before it.
+SHORT = "short"
 SPAN = "struct<start:int,kind:int,end:int>"
 
 
@@ -96,7 +105,29 @@ def candidates(text: Column) -> Column:
         votes = F.concat(*(v.cast("int").cast("string") for v in (shape, named, assigned)))
         return F.struct(s["start"].alias("start"), s["end"].alias("end"), votes.alias("votes"), signs.alias("signs"))
 
-    return F.transform(mixed, described)
+    return F.concat(F.transform(mixed, described), _assigned(text))
+
+
+def _assigned(text: Column) -> Column:
+    """Candidates after a credential name that aren't long strings of letters and digits."""
+
+    def value(s: Column) -> Column:
+        lead = F.length(F.regexp_extract(s["match"], LEAD + "[\"']?", 0))
+        quoted = s["match"].rlike("[\"']$").cast("int")
+        return F.struct((s["start"] + lead).alias("start"), (s["end"] - quoted).alias("end"),
+                        F.substring(s["match"], lead + 1, F.length(s["match"]) - lead - quoted).alias("match"))
+
+    def described(s: Column) -> Column:
+        match = s["match"]
+        # Letters with digits or signs, but no phrase and no address of a page.
+        shape = match.rlike("[A-Za-z]") & match.rlike("[0-9!#$%&*+=?@^~|\\\\]") & ~match.rlike("\\s|://")
+        signs = F.array(F.lit(SHORT), F.concat(F.lit("short size "), F.least(F.length(match) / 4, F.lit(6)).cast("int").cast("string")),
+                        F.concat(F.lit("short mixed "), shape.cast("string")))
+        return F.struct(s["start"].alias("start"), s["end"].alias("end"), F.concat(shape.cast("int").cast("string"), F.lit("11")).alias("votes"),
+                        signs.alias("signs"))
+
+    long = lambda m: m.rlike("^[A-Za-z0-9_-]{16,}$") & m.rlike("[0-9]") & m.rlike("[A-Za-z]")
+    return F.transform(F.filter(F.transform(_found(text, ASSIGNED), value), lambda s: ~long(s["match"])), described)
 
 
 class Voters(NamedTuple):
@@ -114,6 +145,10 @@ class Voters(NamedTuple):
         return yes / (yes + no)
 
 
+# Reliabilities where a name and an assignment are given: only the shape can tell.
+GIVEN = Voters(0.5, [0.95, 0.8, 0.8], [0.05, 0.2, 0.2])
+
+
 def estimate_voters(counts: dict[str, int], steps: int = 100) -> Voters:
     """Expectation-maximisation over how often each combination of votes occurs."""
     n_voters = len(next(iter(counts)))
@@ -129,7 +164,8 @@ def estimate_voters(counts: dict[str, int], steps: int = 100) -> Voters:
 
 
 def learn_secrets(docs: DataFrame, text_col: str = "text") -> dict[str, float]:
-    """Log-odds that a span is a secret: of each sign, and of any span under the empty string.
+    """Log-odds that a span is a secret: of each sign, and of any span under the empty string
+    or, where a name before it made it a candidate, under ``SHORT``.
 
     The corpus is reduced to counts of votes and signs, which take a few hundred values.
     Without candidates the result is empty, and nothing is a secret.
@@ -137,17 +173,23 @@ def learn_secrets(docs: DataFrame, text_col: str = "text") -> dict[str, float]:
     seen = docs.select(F.explode(candidates(F.coalesce(text_col, F.lit("")))).alias("c")).groupBy("c.votes", "c.signs").count().collect()
     if not seen:
         return {}
-    by_votes: dict[str, int] = defaultdict(int)
-    for votes, _, n in seen:
-        by_votes[votes] += n
-    voters = estimate_voters(by_votes)
-    true, false = defaultdict(lambda: 0.5), defaultdict(lambda: 0.5)
-    for votes, signs, n in seen:
-        for sign in ["", *signs]:
-            true[sign] += n * voters.belief(votes)
-            false[sign] += n * (1 - voters.belief(votes))
-    prior = math.log(true[""] / false[""])
-    return {sign: math.log(true[sign] / false[sign]) - (prior if sign else 0.0) for sign in {*true, *false}}
+    odds = {}
+    for first in ("", SHORT):
+        own = [(votes, signs, n) for votes, signs, n in seen if (signs[0] == SHORT) == (first == SHORT)]
+        by_votes: dict[str, int] = defaultdict(int)
+        for votes, _, n in own:
+            by_votes[votes] += n
+        if not own:
+            continue
+        voters = GIVEN if first else estimate_voters(by_votes)
+        true, false = defaultdict(lambda: 0.5), defaultdict(lambda: 0.5)
+        for votes, signs, n in own:
+            for sign in {first, *signs}:
+                true[sign] += n * voters.belief(votes)
+                false[sign] += n * (1 - voters.belief(votes))
+        prior = math.log(true[first] / false[first])
+        odds |= {sign: math.log(true[sign] / false[sign]) - (0.0 if sign == first else prior) for sign in {*true, *false}}
+    return odds
 
 
 def all_spans(text: Column, odds: dict[str, float]) -> Column:
@@ -155,8 +197,22 @@ def all_spans(text: Column, odds: dict[str, float]) -> Column:
     if not odds:
         return F.array_sort(base_spans(text))
     known = F.create_map(*(F.lit(x) for item in sorted(odds.items()) for x in item))
-    score = lambda c: F.aggregate(c["signs"], F.lit(odds[""]), lambda total, s: total + F.coalesce(F.element_at(known, s), F.lit(0.0)))
-    return F.array_sort(F.concat(base_spans(text), _spans(F.filter(candidates(text), lambda c: score(c) > 0), "secret")))
+    prior = lambda c: F.when(c["signs"][0] == SHORT, F.lit(0.0)).otherwise(F.lit(odds.get("", 0.0)))
+    score = lambda c: F.aggregate(c["signs"], prior(c), lambda total, s: total + F.coalesce(F.element_at(known, s), F.lit(0.0)))
+    secrets = _spans(F.filter(candidates(text), lambda c: score(c) > 0), "secret")
+    return F.array_sort(F.concat(base_spans(text), _outermost(secrets)))
+
+
+def _outermost(spans: Column) -> Column:
+    """The spans that lie in no longer one."""
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("back"), s["kind"].alias("kind"))))
+
+    def add(state: Column, s: Column) -> Column:
+        span = F.struct(s["start"].alias("start"), s["kind"].alias("kind"), (-s["back"]).alias("end"))
+        return F.when(-s["back"] > state["at"], F.struct((-s["back"]).alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))).otherwise(state)
+
+    begun = F.struct(F.lit(0).alias("at"), F.expr(f"CAST(array() AS array<{SPAN}>)").alias("spans"))
+    return F.aggregate(ordered, begun, add, lambda s: s["spans"])
 
 
 def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:

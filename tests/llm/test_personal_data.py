@@ -49,6 +49,15 @@ def test_secrets_are_told_from_long_words(docs):
     assert sum(map(len, found.values())) == len(KEYS)
 
 
+def test_short_passwords_after_a_credential_name(spark):
+    # Made-up passwords, and words that are none.
+    secrets = {'password = "Tr0ub4dor"': "Tr0ub4dor", "DB_PASSWORD=hunter2, then": "hunter2", "{'pwd': 'p$ss w0rd'}": None, "passwd: x!Y-9$kk#abcdefghijk12345.": "x!Y-9$kk#abcdefghijk12345",
+               "The key: patience and time": None, "Password: required": None, "monkey = b4nana": None, "token: https://a.example/b1": None}
+    rows = spark.createDataFrame([(t,) for t in secrets], "text string")
+    found = {r.text: [r.text[s.start:s.end] for s in r.found if s.kind == 4] for r in find_personal_data(rows).collect()}
+    assert found == {t: [s] if s else [] for t, s in secrets.items()}
+
+
 def test_masks_replace_spans(docs):
     masked = {r.doc_id: r for r in mask_personal_data(docs).collect()}
     assert masked[0].text is None and masked[2].text == TEXTS[2]
