@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embag.session import ship_package
 from embag.sources.tables import read_table
 
+# Text handled at once by a Python worker, which bounds its memory.
+RUN_BYTES = 4 << 20
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -26,3 +33,11 @@ def fold(id_col: Column | str, folds: int) -> Column:
     """The fold of a row, from CRC-32 of its id as text; a null id is in fold 0."""
     col = F.col(id_col) if isinstance(id_col, str) else id_col
     return F.coalesce(F.crc32(col.cast("string").cast("binary")) % folds, F.lit(0))
+
+
+def text_runs(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
+    """The batch's rows in runs of about ``RUN_BYTES`` of text in ``column``; one text is never split."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    starts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // RUN_BYTES, prepend=-1)).tolist()
+    for start, end in zip(starts, [*starts[1:], batch.num_rows], strict=True):
+        yield batch.slice(start, end - start)
