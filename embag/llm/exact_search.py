@@ -32,7 +32,8 @@ QUERIES = 65_536
 VECTOR_BLOCK, QUERY_BLOCK = 4096, 256
 # Tasks whose lists are merged before all are.
 MERGED = 64
-NONE = np.iinfo(np.int64).min
+# Below every score, and with a negative of its own.
+NONE = np.iinfo(np.int64).min + 1
 
 
 def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -66,7 +67,7 @@ def score_lists(queries: np.ndarray, vectors: np.ndarray) -> list[np.ndarray]:
         groups = zip(*(np.array_split(x, LISTS, axis=1) for x in (queries, vectors)), strict=True)
         return [(q @ v.T).astype(np.int64) for q, v in groups]
     whole = [np.array([[int(x) for x in row] for row in m], object).reshape(m.shape) for m in (queries, vectors)]
-    return [np.clip(whole[0] @ whole[1].T, NONE + 1, -NONE - 1).astype(np.int64)]
+    return [np.clip(whole[0] @ whole[1].T, NONE + 1, -NONE).astype(np.int64)]
 
 
 class Queries:

@@ -3,6 +3,9 @@
 import math
 import random
 
+import numpy as np
+import pyarrow as pa
+
 from embag.llm import exact_search
 
 
@@ -42,3 +45,15 @@ def test_few_vectors_large_ones_and_none(spark):
     assert search(spark, [(1, [3e38]), (2, [3e38])], [1], 10) == {(1, 1, 2, 2**63 - 1)}
     assert search(spark, rows[:0], [1], 10) == set()
     assert search(spark, rows, [], 10) == set()
+
+
+def test_the_cutoff_is_safe_and_close():
+    rng = np.random.default_rng(7)
+    vectors = rng.integers(-500, 500, (9000, 16)).astype(float)
+    queries = exact_search.Queries(np.arange(300), vectors[:300])
+    rows = pa.RecordBatch.from_arrays([pa.array(np.arange(9000)), pa.array((vectors / exact_search.SCALE).tolist())], names=["id", "vector"])
+    scores = (vectors[:300] @ vectors.T).astype(int)
+    scores[np.arange(300), np.arange(300)] = exact_search.NONE
+    cutoff, true = exact_search.best_known(queries, [rows], 10)[:, -1], np.sort(scores, axis=1)[:, -10]
+    assert (cutoff <= true).all()
+    assert (scores >= cutoff[:, None]).sum(axis=1).max() < 200
