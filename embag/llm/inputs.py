@@ -35,9 +35,9 @@ def fold(id_col: Column | str, folds: int) -> Column:
     return F.coalesce(F.crc32(col.cast("string").cast("binary")) % folds, F.lit(0))
 
 
-def text_runs(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
-    """The batch's rows in runs of about ``RUN_BYTES`` of text in ``column``; one text is never split."""
+def text_runs(batch: pa.RecordBatch, column: int, size: int = RUN_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batch's rows in runs of about ``size`` bytes of text in ``column``; one text is never split."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-    starts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // RUN_BYTES, prepend=-1)).tolist()
+    starts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // size, prepend=-1)).tolist()
     for start, end in zip(starts, [*starts[1:], batch.num_rows], strict=True):
         yield batch.slice(start, end - start)

@@ -41,8 +41,10 @@ ID_BITS = 15
 BAR = 0xFFFF
 # Groups with more links than this are linked by distinct tokens.
 WIDE = 256
+# Text tokenised at once; its ids take some thirty times its size.
+RUN_BYTES = 1 << 19
 # Distinct windows a worker remembers; beyond it the memory starts afresh.
-REMEMBERED = 250_000
+REMEMBERED = 200_000
 # Pairs counted in a task before they are passed on, which bounds its memory.
 COUNTED = 1 << 22
 # Most pairs whose counts every task gets, 13 bytes each; the counts of others are joined.
@@ -218,7 +220,7 @@ def align_texts(docs: DataFrame, byte_path: str, piece_path: str, id_col: str =
         aligner = load_aligner(*map(SparkFiles.get, names))
         # Numbers rows like Spark's own monotonically increasing ids.
         row = TaskContext.get().partitionId() << 33
-        for batch in chain.from_iterable(text_runs(b, 1) for b in batches):
+        for batch in chain.from_iterable(text_runs(b, 1, RUN_BYTES) for b in batches):
             n = batch.num_rows
             ids = aligner.tokenise(batch.column(1).to_pylist())
             sizes = [np.array([len(x[side]) for x in ids]) for side in (0, 1)]
