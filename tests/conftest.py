@@ -10,7 +10,7 @@ if ROOT not in sys.path:
 
 TABLES = [
     "corpus_lines", "score_docs", "score_requests", "loss_log", "eval_results",
-    "label_list", "seg_dictionary", "train_configs",
+    "label_list", "seg_dictionary", "seg_chars", "seg_moves", "train_configs", "delivery_log",
 ]
 
 
