@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 RESULT_COLUMNS = ["result_id", "run_id", "config_id", "acc", "model_dir"]
@@ -39,6 +39,21 @@ def select_best_model(results: DataFrame) -> DataFrame:
     return best_by(results, [], RESULT_COLUMNS).where(F.col("n_candidates") > 0).drop("n_candidates")
 
 
+def improvements(results: DataFrame) -> DataFrame:
+    """The candidates that beat every earlier one, in the order of ``finished_at``, then ``result_id``.
+
+    Days are compared by their maxima first, a table of one row per day; only results above
+    all earlier days' are then ordered within their day.
+    """
+    rows = candidates(results).withColumn("__day", F.to_date("finished_at"))
+    so_far = Window.orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.groupBy("__day").agg(F.max("acc").alias("__best")).select("__day", F.max("__best").over(so_far).alias("__before"))
+    above = rows.join(days, "__day").where(F.col("__before").isNull() | (F.col("acc") > F.col("__before")))
+    earlier = Window.partitionBy("__day").orderBy("finished_at", "result_id").rowsBetween(Window.unboundedPreceding, -1)
+    found = above.withColumn("__before", F.max("acc").over(earlier)).where(F.col("__before").isNull() | (F.col("acc") > F.col("__before")))
+    return found.drop("__day", "__before")
+
+
 def best_model_per_config(results: DataFrame, configs: DataFrame) -> DataFrame:
     """Each configuration's winner with its epochs and max_len."""
     per = best_by(results, ["config_id"], ["result_id", "run_id", "acc", "model_dir"])

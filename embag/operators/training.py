@@ -1,35 +1,36 @@
-"""Data-parallel training of the embedding-bag classifier.
-
-Each epoch runs as Spark jobs over the featurized training rows:
-
-1. Rows are dealt to shards by a seeded hash of their key. The number of shards is
-   bounded by the cluster's task slots (and each shard keeps at least
-   ``min_rows_per_shard`` rows), not by the data, so the model-sized shard results
-   stay a fixed multiple of the model however large the corpus grows.
-2. A shard is one partition of ``repartition(shards, <seeded hash of the key>)``
-   (label and word ids only; the n-gram ids are recomputed from the word ids in the
-   task), and ``sortWithinPartitions`` puts its rows in the epoch's seeded order.
-   ``mapInArrow`` streams them through a copy of the current model with mini-batch
-   Adam, dropout on the pooled vector and cross-entropy loss, so a task's memory is
-   the model's, not the shard's.
-3. The new model is the weighted average of the shard results per ``(tensor, row)``:
-   an embedding row is averaged over the shards that used it (weighted by use), the
-   dense layers over all shards (weighted by rows). Each row's parts are sorted (by
-   weight, then values) before summing, so the result does not depend on arrival order.
-4. The validation split is scored with the averaged model; the epoch with the lowest
+"""Data-parallel training of the embedding-bag classifier, in rounds of bounded shards.
+
+An epoch runs as Spark jobs over the featurized training rows:
+
+1. Rows are dealt to rounds and shards by seeded hashes of their key. A shard holds about
+   ``shard_rows`` rows and a round at most ``round_shards`` shards, whatever the size of
+   the corpus; a larger one has more rounds. Both are settings, so the weights don't
+   depend on the cluster.
+2. A shard is one partition of ``repartition(shards, <seeded hash of the key>)`` (label and
+   word ids only; the n-gram ids are recomputed from the word ids in the task), and
+   ``sortWithinPartitions`` puts its rows in the epoch's seeded order. ``mapInArrow``
+   streams them through a copy of the current model with mini-batch Adam, dropout on the
+   pooled vector and cross-entropy loss. A lost executor repeats its shards, no more.
+3. After each round the new model is the weighted average of the shard results per
+   ``(tensor, row)``: an embedding row is averaged over the shards that used it (weighted
+   by use), the dense layers over all shards (weighted by rows). Each row's parts are
+   sorted (by weight, then values) before summing, so the result does not depend on
+   arrival order. The next round starts from this model.
+4. The validation split is scored with the epoch's last model; the epoch with the lowest
    validation loss is kept, and training stops after ``patience`` epochs without a gain.
 
-The model (fixed by its dimensions, not by the data) is written to the shared job
-folder once per epoch after its size is checked, and each Python worker reads it from
-there; it never passes through a JVM heap. Embedding tables use lazy Adam updates: a row's
-moments change only in steps that use the row, and the padding row 0 of the word table
-stays zero.
+The model (fixed by its dimensions, not by the data) lies in the shared job folder. Tasks
+make it, update it and read it there; it passes neither through the driver nor through a
+JVM heap. Embedding tables use lazy Adam updates: a row's moments change only in steps that
+use the row, and the padding row 0 of the word table stays zero.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +40,6 @@ from pyspark.sql import functions as F
 from embag.functions.logits import cross_entropy
 from embag.functions.ngrams import numpy_ngram_ids
 from embag.operators.model import WEIGHTS_SCHEMA, ModelSpec
-from embag.session import cut_lineage
 
 EMBEDDING_TENSORS = (0, 1, 2)
 DENSE_TENSORS = (3, 4, 5, 6)
@@ -56,11 +56,12 @@ class TrainSettings:
     learning_rate: float = 0.001
     patience: int = 5
     seed: int = 0
-    # Most shards per epoch. Part of the settings, as the weights depend on it; a cluster
-    # with fewer task slots trains the same shards in several waves.
-    max_shards: int = 64
-    # Shards are not made smaller than this, so small data is not spread thin.
-    min_rows_per_shard: int = 20_000
+    # Rows trained by one task between two averages.
+    shard_rows: int = 20_000
+    # Most shards between two averages. Part of the settings, as the weights depend on it; a
+    # cluster with fewer task slots trains the same shards in several waves. Very large
+    # corpora want wider rounds, as each round waits for its last shard.
+    round_shards: int = 64
     # Validation rows scored by one task (each scoring task loads the model once).
     validation_rows_per_task: int = 100_000
     beta1: float = 0.9
@@ -312,10 +313,12 @@ def _shard_result(rows, tables, uses, dense, n_rows, losses, epoch, shard) -> pa
     return pa.concat_tables(parts)
 
 
-def shard_count(n_rows: int, s: TrainSettings) -> int:
-    """One shard per ``min_rows_per_shard`` rows, at most ``max_shards``. Both are
-    settings, so the same rows and settings give the same shards on any cluster."""
-    return max(1, min(s.max_shards, n_rows // s.min_rows_per_shard))
+def deal_sizes(n_rows: int, s: TrainSettings) -> tuple[int, int]:
+    """``(rounds, shards per round)`` of an epoch over ``n_rows`` rows. Both follow from the rows
+    and settings alone, so they are the same on any cluster."""
+    shards = max(1, round(n_rows / s.shard_rows))
+    rounds = math.ceil(shards / s.round_shards)
+    return rounds, math.ceil(shards / rounds)
 
 
 def average_shards(results: DataFrame) -> DataFrame:
@@ -370,7 +373,7 @@ def _stream_trainer(source, spec: ModelSpec, s: TrainSettings, epoch: int):
     return run
 
 
-def deal_epoch(train: DataFrame, shards: int, seed: int, epoch: int, key: str = "row_id") -> DataFrame:
+def dealt(rows: DataFrame, shards: int, seed: int, epoch: int, key: str = "row_id") -> DataFrame:
     """``(order_key, key, label_id, word_ids)`` in ``shards`` partitions, one per shard,
     each in the epoch's seeded order.
 
@@ -380,9 +383,20 @@ def deal_epoch(train: DataFrame, shards: int, seed: int, epoch: int, key: str =
     """
     deal = F.xxhash64(F.lit(seed), F.lit(epoch), F.lit(7), F.col(key))
     order = F.xxhash64(F.lit(seed), F.lit(epoch), F.col(key))
-    dealt = train.select(deal.alias("deal_key"), order.alias("order_key"), key, "label_id",
+    picked = rows.select(deal.alias("deal_key"), order.alias("order_key"), key, "label_id",
                          F.col("word_ids").cast("array<int>").alias("word_ids"))
-    return dealt.repartition(shards, "deal_key").sortWithinPartitions("order_key", key).drop("deal_key")
+    return picked.repartition(shards, "deal_key").sortWithinPartitions("order_key", key).drop("deal_key")
+
+
+def epoch_rounds(train: DataFrame, rounds: int, seed: int, epoch: int, folder: str, key: str = "row_id") -> Iterator[DataFrame]:
+    """The rows of each round. Several rounds are written apart once, so that a round reads its own rows alone."""
+    if rounds == 1:
+        yield train
+        return
+    turn = F.pmod(F.xxhash64(F.lit(seed), F.lit(epoch), F.lit(11), F.col(key)), F.lit(rounds)).alias("round")
+    train.select(key, "label_id", "word_ids", turn).repartition("round").write.partitionBy("round").parquet(folder)
+    for i in range(rounds):
+        yield train.sparkSession.read.parquet(folder).where(F.col("round") == i).drop("round")
 
 
 @dataclass
@@ -390,25 +404,58 @@ class TrainResult:
     best_dir: str
     best_epoch: int
     history: list[dict]
+    # The loss of every step: ``epoch, round, shard, step, loss``.
     step_losses: DataFrame | None
 
 
+def _in_task(spark, work) -> None:
+    """Run ``work()`` in one task on an executor."""
+
+    def run(batches):
+        for _ in batches:
+            pass
+        work()
+        yield pa.RecordBatch.from_arrays([pa.array([1], pa.int32())], names=["done"])
+
+    spark.range(1, numPartitions=1).mapInArrow(run, "done int").collect()
+
+
+def _write_first_model(spark, spec: ModelSpec, seed: int, folder: str) -> str:
+    from embag.sources.model_store import save_arrays
+
+    _in_task(spark, lambda: save_arrays(init_weights(spec, seed), folder))
+    return folder
+
+
+def _write_next_model(spark, current: str, rows: str, folder: str) -> str:
+    """The model at ``current`` with the weight rows stored at ``rows``, written to ``folder``."""
+    from embag.sources.model_store import load_arrays, save_arrays
+
+    def update() -> None:
+        model = {t: np.array(a) for t, a in load_arrays(current).items()}
+        save_arrays(merge_rows(model, _read_rows(rows)), folder)
+
+    _in_task(spark, update)
+    return folder
+
+
 def fit(train: DataFrame, validation: DataFrame | None, spec: ModelSpec, s: TrainSettings, work_dir: str,
         key: str = "row_id") -> TrainResult:
     """Train on ``train`` features (``key, label_id, word_ids, bigram_ids, trigram_ids``)
     and keep the epoch with the lowest validation loss (the last epoch without
-    validation rows). Each epoch's model is written under ``work_dir`` (shared storage),
-    from where workers read it; ``best_dir`` of the result names the kept one."""
-    from embag.sources.model_store import ModelSource, remove_folder, save_arrays
+    validation rows). Models are written under ``work_dir`` (shared storage), from where
+    workers read them; ``best_dir`` of the result names the kept one."""
+    from embag.sources.model_store import ModelSource, remove_folder
 
     spark = train.sparkSession
     n_rows = train.count()
-    shards = shard_count(n_rows, s)
+    rounds, shards = deal_sizes(n_rows, s)
     seed = int(s.seed)
-    model = init_weights(spec, seed)
-    current = save_arrays(model, f"{work_dir}/init")
+    current = _write_first_model(spark, spec, seed, f"{work_dir}/init")
+    if not n_rows:
+        return TrainResult(current, -1, [], None)
     best_dir, best_loss, best_epoch = current, None, -1
-    history, loss_frames = [], []
+    history, loss_folders = [], []
     n_validation = validation.count() if validation is not None else 0
     has_validation = n_validation > 0
     if has_validation:
@@ -418,19 +465,21 @@ def fit(train: DataFrame, validation: DataFrame | None, spec: ModelSpec, s: Trai
         if parts < validation.rdd.getNumPartitions():
             validation = validation.coalesce(parts)
     for epoch in range(s.epochs):
-        source = ModelSource(array_folder=current)
-        results = cut_lineage(
-            deal_epoch(train, shards, seed, epoch, key).mapInArrow(_stream_trainer(source, spec, s, epoch),
-                                                                   SHARD_RESULT_SCHEMA)
-        )
-        average_shards(results).write.mode("overwrite").parquet(f"{work_dir}/averaged-{epoch}")
-        model = merge_rows(model, _read_rows(f"{work_dir}/averaged-{epoch}"))
-        remove_folder(f"{work_dir}/averaged-{epoch}")
-        previous, current = current, save_arrays(model, f"{work_dir}/epoch-{epoch}")
-        if previous != best_dir:
-            remove_folder(previous)
-        loss_frames.append(results.where(F.col("kind") == "l").select(
-            F.lit(epoch).alias("epoch"), F.col("row").alias("shard"), "step", "loss"))
+        for i, rows in enumerate(epoch_rounds(train, rounds, seed, epoch, f"{work_dir}/dealt-{epoch}", key)):
+            folder = f"{work_dir}/round-{epoch}-{i}"
+            trainer = _stream_trainer(ModelSource(array_folder=current), spec, s, epoch * rounds + i)
+            dealt(rows, shards, seed, epoch, key).mapInArrow(trainer, SHARD_RESULT_SCHEMA).write.partitionBy("kind").parquet(folder)
+            weights = f"{folder}/kind=w"
+            if shards > 1:
+                average_shards(spark.read.parquet(folder)).write.parquet(f"{folder}-averaged")
+                weights = f"{folder}-averaged"
+            previous, current = current, _write_next_model(spark, current, weights, f"{work_dir}/model-{epoch}-{i}")
+            loss_folders.append((epoch, i, f"{folder}/kind=l"))
+            remove_folder(f"{folder}/kind=w")
+            remove_folder(f"{folder}-averaged")
+            if previous != best_dir:
+                remove_folder(previous)
+        remove_folder(f"{work_dir}/dealt-{epoch}")
         val_loss = validation_loss(ModelSource(array_folder=current), validation, spec) if has_validation else None
         history.append({"epoch": epoch, "validation_loss": val_loss})
         # Only the current and the best epoch's arrays are kept; older ones go.
@@ -442,14 +491,18 @@ def fit(train: DataFrame, validation: DataFrame | None, spec: ModelSpec, s: Trai
             continue
         if epoch - best_epoch >= s.patience:
             break
-    steps = None
-    for f in loss_frames:
-        steps = f if steps is None else steps.unionByName(f)
-    return TrainResult(best_dir, best_epoch, history, steps)
+    return TrainResult(best_dir, best_epoch, history, _step_losses(spark, loss_folders))
+
+
+def _step_losses(spark, folders: list[tuple[int, int, str]]) -> DataFrame | None:
+    """The losses of all rounds; none if no row was trained on."""
+    frames = [spark.read.schema("row bigint, step bigint, loss double").parquet(folder).select(
+        F.lit(epoch).alias("epoch"), F.lit(i).alias("round"), F.col("row").alias("shard"), "step", "loss") for epoch, i, folder in folders]
+    return reduce(DataFrame.unionByName, frames) if frames else None
 
 
 def _read_rows(folder: str) -> pa.Table:
-    """A ``(tensor, row, vec)`` Parquet table read on the driver's Python side."""
+    """A ``(tensor, row, vec)`` Parquet table read in Python; empty if no row was trained."""
     import pyarrow.parquet as pq
 
     from embag.sources.model_store import _fs

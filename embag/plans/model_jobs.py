@@ -4,12 +4,15 @@ batch scoring of document folders and evaluation metrics."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from embag.operators import metrics, model
 from embag.operators import split as split_ops
 from embag.operators.scoring import logits_of, predict, text_features
+from embag.operators.tokenizers import WORDS, TextTokenizer
 from embag.plans import corpus_jobs as cj
 from embag.session import cut_lineage, job_dir, stable_key
 from embag.sources.corpus import with_file_order
@@ -180,9 +183,12 @@ def featurize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_features(docs, cj.corpus_vocab(spark, data_dir), spec, "path", vocab_size=cj.VOCAB_SIZE)
 
 
-def score_documents(docs: DataFrame, bundle: ModelBundle, key: str = "path") -> DataFrame:
-    """``(Filename, Class)`` for every document, featurized with the bundle's settings."""
-    feats = text_features(docs, bundle.vocab, bundle.spec, key)
+def score_documents(docs: DataFrame, bundle: ModelBundle, key: str = "path",
+                    tokenizer: TextTokenizer | None = None) -> DataFrame:
+    """``(Filename, Class)`` for every document, split and featurized the way the bundle says.
+    ``tokenizer`` overrides the bundle's own."""
+    tokens = (tokenizer or bundle.tokenizer).split(docs)
+    feats = text_features(tokens, bundle.vocab, bundle.spec, key, tokens_col="tokens")
     scored = predict(logits_of(feats, bundle.model_source(), bundle.spec, [key]), bundle.labels, bundle.spec.n_classes)
     return scored.select(F.col(key).alias("Filename"), F.col("class").alias("Class"))
 
@@ -213,6 +219,25 @@ def score_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores
 
 
+def score_by_bundle_tokenizer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents scored with two bundles, one learned from texts split at spaces and one from
+    segmented words. Each is loaded from its folder alone, and brings its own tokenizer."""
+    from embag.plans.request_jobs import seg_dictionary, segmented_vocab
+
+    out = job_dir(spark, "score_by_bundle_tokenizer", stable_key(table_path(data_dir, "score_docs")))
+    spaces = fixture_bundle(spark, data_dir)
+    words = replace(spaces, vocab=cut_lineage(segmented_vocab(spark, data_dir)),
+                    tokenizer=TextTokenizer(WORDS, seg_dictionary(spark, data_dir).select("word", "freq")))
+    scored = []
+    for name, bundle in (("spaces", spaces), ("words", words)):
+        folder = save_model_bundle(bundle, f"{out}/{name}")
+        scores = score_documents(read_text_files(spark, data_dir), load_model_bundle(spark, folder))
+        scores.write.mode("overwrite").parquet(f"{out}/{name}-scores")
+        report_scores(spark.read.parquet(f"{out}/{name}-scores"), f"{out}/{name}-report")
+        scored.append(spark.read.parquet(f"{out}/{name}-scores").select(F.lit(name).alias("bundle"), "Filename", "Class"))
+    return scored[0].unionByName(scored[1])
+
+
 def scored_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of scored documents per predicted class."""
     scores = score_documents_job(spark, data_dir)

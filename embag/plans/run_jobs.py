@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from embag.operators import runs, selection
 from embag.session import job_dir, stable_key
 from embag.sources import records
+from embag.sources.model_versions import ModelVersions
 from embag.sources.tables import read_table, table_path
 
 
@@ -87,18 +88,40 @@ def promote_best_model(results: DataFrame, models_root: str, publish_dir: str) -
     vocabulary and its own feature parameters) to ``publish_dir``, record which result
     was promoted and log its accuracy. Returns the winner row; rerunning with the same
     input publishes the same bundle."""
-    from embag.sources.model_bundle import load_model_bundle, save_model_bundle
-
     spark = results.sparkSession
     winner = selection.select_best_model(results).select("result_id", "run_id", "acc", "model_dir")
     row = winner.first()
     if row is None:
         return winner
     source = f"{models_root.rstrip('/')}/{row['model_dir'].strip('/')}"
-    save_model_bundle(load_model_bundle(spark, source), f"{publish_dir}/model")
+    ModelVersions(spark, publish_dir).publish(source, str(row["result_id"]))
     winner.withColumn("source", F.lit(source)).write.mode("overwrite").json(f"{publish_dir}/promoted")
     records.log_metrics(winner.select("run_id", F.col("acc").alias("Accuracy"), "result_id"), "promotion",
                         f"{publish_dir}/metrics", ["Accuracy"], ordinal="result_id")
     return spark.read.json(f"{publish_dir}/promoted", schema="result_id bigint, run_id bigint, acc double, "
                                                               "model_dir string").select(
         "result_id", "run_id", "acc", "model_dir")
+
+
+VERSION_SCHEMA = ("version bigint, result_id bigint, run_id bigint, acc double, model_dir string, published_at timestamp, "
+                  "replaced_at timestamp")
+
+
+def publish_improvements(results: DataFrame, models_root: str, publish_dir: str) -> DataFrame:
+    """Publish the bundle of every result that beats the model serving at that time, oldest first.
+
+    Returns one row per version with the time it was published and replaced. A rerun
+    adds nothing, and new results continue the numbering. Of n results in random order about log n are published.
+    """
+    spark = results.sparkSession
+    versions = ModelVersions(spark, publish_dir)
+    at = F.unix_micros("finished_at").alias("at")
+    for r in selection.improvements(results).select("result_id", "run_id", "acc", "model_dir", at).orderBy("at", "result_id").collect():
+        serving = versions.serving()
+        if serving is None or r["acc"] > serving["acc"]:
+            versions.publish(f"{models_root.rstrip('/')}/{r['model_dir'].strip('/')}", str(r["result_id"]), **r.asDict())
+    past = [p for p in versions.history() if not p.get("restored")]
+    rows = [(p["version"], p["result_id"], p["run_id"], p["acc"], p["model_dir"], p["at"], later["at"] if later else None)
+            for p, later in zip(past, [*past[1:], None], strict=False)]
+    table = spark.createDataFrame(rows, VERSION_SCHEMA.replace("timestamp", "bigint"))
+    return table.withColumns({c: F.timestamp_micros(c) for c in ("published_at", "replaced_at")})

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
 import zipfile
 
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 _PKG_DIR = os.path.dirname(os.path.abspath(__file__))
 
+_BUILDING = threading.Lock()
+
 # Largest table (in estimated bytes) this package broadcasts on its own accord.
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
@@ -105,12 +108,15 @@ def built_once(spark: SparkSession, folder: str, build) -> str:
     so a new application always rebuilds from its current inputs.
     """
     sc = spark.sparkContext
-    done = getattr(sc, "_embag_built", None)
-    if done is None:
-        done = sc._embag_built = set()
-    if folder not in done:
-        build()
-        done.add(folder)
+    with _BUILDING:
+        if not hasattr(sc, "_embag_built"):
+            sc._embag_built = {}
+        # Threads that need the same folder wait for the one that builds it.
+        own = sc._embag_built.setdefault(folder, {"lock": threading.RLock(), "done": False})
+    with own["lock"]:
+        if not own["done"]:
+            build()
+            own["done"] = True
     return folder
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from embag.functions.ngrams import numpy_ngram_ids
 from embag.operators import training
-from embag.operators.model import ModelSpec, forward
+from embag.operators.model import ModelSpec, forward, score_features
+from embag.sources.model_store import ModelSource, load_arrays
 
 SPEC = ModelSpec(n_words=7, n_classes=3, embed_dim=3, hidden_size=4, ngram_size=5, max_len=4)
 
@@ -119,14 +120,11 @@ def small_spec():
 
 
 def test_fit_is_reproducible_and_learns(spark, tmp_path, small_spec):
-    from embag.operators.model import score_features
-    from embag.sources.model_store import ModelSource, load_arrays
-
     train = _with_ngrams(_separable(spark, 600, 1), small_spec)
     validation = _with_ngrams(_separable(spark, 90, 2), small_spec)
     held_out = _with_ngrams(_separable(spark, 300, 3), small_spec)
     s = training.TrainSettings(epochs=4, batch_size=16, learning_rate=0.05, dropout=0.1, seed=4,
-                               min_rows_per_shard=200, max_shards=3)
+                               shard_rows=200, round_shards=3)
     first = training.fit(train, validation, small_spec, s, str(tmp_path / "a"))
     again = training.fit(train, validation, small_spec, s, str(tmp_path / "b"))
     a = load_arrays(first.best_dir)
@@ -136,10 +134,29 @@ def test_fit_is_reproducible_and_learns(spark, tmp_path, small_spec):
         assert np.array_equal(a[t], b[t])
     assert len(first.history) == 4
     # Only the best and the last epoch's arrays stay in the work folder.
-    kept = sorted(p.name for p in (tmp_path / "a").iterdir())
-    assert f"epoch-{first.best_epoch}" in kept and set(kept) <= {f"epoch-{first.best_epoch}", "epoch-3"}
+    kept = sorted(p.name for p in (tmp_path / "a").glob("model-*"))
+    assert f"model-{first.best_epoch}-0" in kept and set(kept) <= {f"model-{first.best_epoch}-0", "model-3-0"}
     assert first.step_losses.select("shard").distinct().count() == 3
     scored = score_features(held_out, ModelSource(array_folder=first.best_dir), small_spec, ["label_id"])
     acc = scored.select((F.array_position("logits", F.array_max("logits")) - 1 == F.col("label_id"))
                         .cast("double").alias("hit")).agg(F.avg("hit")).first()[0]
     assert acc > 0.9
+
+
+def test_rounds_bound_a_shard_and_learn(spark, tmp_path, small_spec):
+    assert training.deal_sizes(0, training.TrainSettings()) == (1, 1)
+    assert training.deal_sizes(10**9, training.TrainSettings()) == (782, 64)
+    train, held_out = (_with_ngrams(_separable(spark, n, seed), small_spec) for n, seed in ((900, 1), (300, 3)))
+    s = training.TrainSettings(epochs=2, batch_size=16, learning_rate=0.05, dropout=0.1, shard_rows=100, round_shards=2)
+    found = training.fit(train, None, small_spec, s, str(tmp_path / "rounds"))
+    steps = found.step_losses.groupBy("epoch", "round", "shard").agg((F.max("step") + 1).alias("n")).collect()
+    # Nine shards of about 100 rows in rounds of two: no task had more than a few rows extra.
+    assert len(steps) == 2 * 5 * 2 and max(r.n for r in steps) <= 10
+    assert training.validation_loss(ModelSource(array_folder=found.best_dir), held_out, small_spec) < 0.5
+    assert not list((tmp_path / "rounds").glob("dealt-*"))
+
+
+def test_no_rows_leave_the_first_model(spark, tmp_path, small_spec):
+    none = _with_ngrams(_separable(spark, 3, 1), small_spec).limit(0)
+    found = training.fit(none, None, small_spec, training.TrainSettings(seed=3), str(tmp_path / "none"))
+    assert found.step_losses is None and np.array_equal(load_arrays(found.best_dir)[3], training.init_weights(small_spec, 3)[3])
