@@ -1,36 +1,58 @@
 """Dictionary lookups: tokens to word ids, labels to class ids and back.
 
 The dictionaries are small by construction (the vocabulary is capped, the label index
-is the class set), so the lookups are broadcast hash joins. Token lookup explodes each
-row's tokens, joins, and regroups by ``row_id``; when the input is already partitioned
-by ``row_id`` (as the de-duplicated corpus is) the regrouping needs no shuffle.
+is the class set). Labels are looked up by broadcast hash joins. Tokens are looked up where
+they are: the tokens of an Arrow batch lie in one flat array, which a hash index of the
+vocabulary turns into ids in one call, so no token is exploded, joined or regrouped. Only a
+vocabulary without a bound that fits in a task's memory is joined instead.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from embag.functions.ngrams import bigram_hash, pad_truncate, trigram_hash
 from embag.functions.text import rstrip_ws, tokenize
 from embag.operators.vocab import UNK_ID
-from embag.session import broadcast_if_small
+from embag.session import DEFAULT_BROADCAST_LIMIT, broadcast_if_small
 
 # Rough width in bytes of one vocabulary row on the broadcast side.
 _VOCAB_ROW_BYTES = 64
 _LABEL_ROW_BYTES = 64
 
 
+def vocabulary_index(vocab: DataFrame):
+    """An Arrow function from token arrays to arrays of word ids; unknown tokens get 1 and
+    null arrays stay null. The vocabulary is collected once and broadcast."""
+    table = vocab.select("word", F.col("word_id").cast("bigint")).toArrow().combine_chunks()
+    known = vocab.sparkSession.sparkContext.broadcast((table.column(0).combine_chunks(), table.column(1).combine_chunks()))
+
+    @F.arrow_udf("array<bigint>")
+    def ids(tokens: pa.Array) -> pa.Array:
+        words, word_ids = known.value
+        found = pc.fill_null(word_ids.take(pc.index_in(tokens.flatten(), value_set=words)), UNK_ID)
+        ends = np.concatenate([[0], np.cumsum(pc.fill_null(tokens.value_lengths(), 0).to_numpy())]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), found, mask=tokens.is_null())
+
+    return ids
+
+
 def encode_tokens(df: DataFrame, vocab: DataFrame, tokens_col: str = "tokens", key: str = "row_id",
                   max_len: int | None = None, vocab_size: int | None = None, out_col: str = "word_ids") -> DataFrame:
     """Add ``out_col``: the id of each token in order (unknown tokens get 1).
 
     With ``max_len`` only the first ``max_len`` tokens are looked up. ``vocab_size`` is the
-    cap the vocabulary was built with; it proves the broadcast side's size.
+    cap the vocabulary was built with; it proves that the index fits in a task's memory.
     """
     tokens = F.col(tokens_col)
     if max_len is not None:
         tokens = F.slice(tokens, 1, max_len)
+    if vocab_size is not None and vocab_size * _VOCAB_ROW_BYTES <= DEFAULT_BROADCAST_LIMIT:
+        return df.withColumn(out_col, F.coalesce(vocabulary_index(vocab)(tokens), F.array().cast("array<bigint>")))
     occ = df.select(key, F.posexplode(tokens).alias("__tpos", "word"))
     v = broadcast_if_small(vocab.select("word", "word_id"), vocab_size, _VOCAB_ROW_BYTES)
     looked = occ.join(v, "word", "left").select(

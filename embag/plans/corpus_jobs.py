@@ -154,10 +154,11 @@ def corpus_features(corpus: DataFrame, vocab_df: DataFrame, labels: DataFrame, m
                     ngram_size: int = NGRAM_SIZE, vocab_size: int = VOCAB_SIZE, on_unknown: str = "zero") -> DataFrame:
     """``(row_id, label_id, word_ids, bigram_ids, trigram_ids)`` of a labeled corpus.
 
-    Only the first ``max_len`` tokens are looked up. The label lookup runs before the
-    token lookup so both stay on the corpus's ``row_id`` partitioning.
+    Only the first ``max_len`` tokens are looked up. Both lookups happen where the rows are,
+    so nothing is shuffled.
     """
-    labeled = enc.encode_labels(corpus.select("row_id", "text", "label"), labels, on_unknown=on_unknown)
+    labeled = enc.encode_labels(corpus.select("row_id", "text", "label"), labels, on_unknown=on_unknown,
+                                max_labels=labels.count())
     ids = enc.encode_texts(labeled.select("row_id", "label_id", "text"), vocab_df, max_len=max_len, vocab_size=vocab_size)
     feats = enc.add_ngram_features(ids, "word_ids", max_len, ngram_size)
     return feats.select("row_id", "label_id", "word_ids", "bigram_ids", "trigram_ids")
