@@ -12,10 +12,13 @@ bucket table as small).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from embag.session import cut_lineage
+
 # Rows in one file block of the file-order rank: line_no >> FILE_BLOCK_BITS.
 FILE_BLOCK_BITS = 16
 # Buckets of the hash-order rank: the top HASH_BUCKET_BITS bits of a 64-bit hash.
@@ -55,6 +58,24 @@ def exact_rank(df: DataFrame, bucket: Sequence[Column | str], order: Sequence[Co
     return out.drop(*drop)
 
 
+def range_order_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
+    """``df`` with ``rank_col``, the 0-based place of each row in ``order``, for any sort key.
+
+    Rows are cut into ranges of about equal size at quantiles that Spark samples, so a key
+    with few distinct values or long gaps is no trouble as long as ``order`` breaks ties. The
+    rows are stored once in that order; pass keys rather than whole rows. Only one number
+    per range is summed in order.
+    """
+    sorted_rows = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    # A row's number holds its range above 33 bits and its place in the range below.
+    placed = cut_lineage(sorted_rows.withColumn("__at", F.monotonically_increasing_id()))
+    part = F.shiftright("__at", 33)
+    sizes = sorted(placed.groupBy(part.alias("part")).count().collect())
+    before = dict(zip([r[0] for r in sizes], accumulate([0, *(r[1] for r in sizes)]), strict=False))
+    start = F.get(F.lit([before.get(i, 0) for i in range(max(before, default=0) + 1)]), part.cast("int"))
+    return placed.withColumn(rank_col, start.cast("bigint") + F.col("__at").bitwiseAND(F.lit((1 << 33) - 1))).drop("__at")
+
+
 def file_order_rank(df: DataFrame, file_col: str = "file_name", line_col: str = "line_no",
                     rank_col: str = "pos") -> DataFrame:
     """Position of each row in file order (file name, then line number).
