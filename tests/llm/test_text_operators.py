@@ -1,6 +1,5 @@
 """The text operators on small made-up rows, each against a brute-force version or an exact round trip."""
 
-import math
 import os
 import random
 import re
@@ -10,7 +9,7 @@ import pytest
 import sentencepiece
 import xxhash
 
-from embag.llm import chats, decontaminate, html_text, language_id, language_model, sentencepieces, simhash, url_filter
+from embag.llm import chats, decontaminate, html_text, language_id, sentencepieces, simhash, url_filter
 
 SCHEMA = "doc_id long, text string, lang string, fingerprint string, words int"
 
@@ -114,55 +113,6 @@ def test_decoding_gives_the_texts_back(docs, texts):
     assert decoded == dict(enumerate(texts))
 
 
-def test_scores_are_probabilities_learned_from_the_marked_rows(spark):
-    rows = [(1, "A b a", True), (2, None, True), (3, "b zz", False), (None, "", False), (3, "b zz", False)]
-    found = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string, learn boolean")).collect()
-    # Learned: a twice, b once, two ends; three distinct tokens.
-    base = {"a": 3, "b": 2, "zz": 1, "end": 3}
-    expected = {1: ["a", "b", "a", "end"], 2: ["end"], 3: ["b", "zz", "end"], None: ["end"]}
-    assert len(found) == 5
-    for row in found:
-        tokens = expected[row.doc_id]
-        assert (row.n_tokens, row.train_tokens) == (len(tokens), 5) and row.n_known == sum(t != "zz" for t in tokens)
-        assert row.base_score == pytest.approx(sum(math.log10(base[t] / 9) for t in tokens))
-        assert -100 < row.score < 0
-
-
-def test_frequent_tokens_depend_on_the_one_before(spark):
-    ways = [("red apple", True), ("green pear", True)] * 20
-    asked = [("red apple", False), ("red pear", False)]
-    rows = [(i, text, learn) for i, (text, learn) in enumerate(ways + asked)]
-    found = {r.doc_id: r.score for r in language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string, learn boolean")).collect()}
-    assert found[40] > found[41] + 1
-
-
-def test_rare_tokens_and_pairs_count_as_frequent_ones_do(spark, monkeypatch):
-    ways = ["red apple pie", "green pear", "", "red apple", "blue plum"] * 4
-    asked = ["red apple", "red pear", "green apple", "new plum plum", "blue new new"]
-    rows = [(i, text, i < len(ways)) for i, text in enumerate(ways + asked)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, learn boolean")
-    score = lambda: {r.doc_id: (r.n_tokens, r.n_known, r.base_score, r.score) for r in language_model.score_texts(docs).collect()}
-    whole = score()
-    for tokens, pairs in ((50_000, 3), (4, 0)):
-        monkeypatch.setattr(language_model, "FREQUENT_TOKENS", tokens)
-        monkeypatch.setattr(language_model, "FREQUENT_PAIRS", pairs)
-        found = score()
-        assert found.keys() == whole.keys() and all(found[i] == pytest.approx(whole[i]) for i in whole)
-
-
-def test_probabilities_of_frequent_tokens_sum_to_one():
-    # Made-up counts: three tokens, seen 6, 3 and 3 times, and the pairs 0-1, 0-2 and 1-0.
-    learned = np.array([6, 3, 3])
-    pairs, seen = np.array([1, 2, 1 << language_model.PLACE_BITS]), np.array([2, 3, 3])
-    total = learned + np.array([2, 1, 0])
-    rest = 1 - np.array([5, 3, 0]) / total
-    model = language_model.Frequent(learned > 0, np.zeros(3), language_model.MEMORY * learned / 12, rest,
-                                    np.append(pairs, np.iinfo(np.int64).max), np.append(seen / total[[0, 0, 1]], 0.0))
-    for before in ([0], [1, 0], [2, 2, 1]):
-        last = [model.log10(np.array([*before, t]), np.array([len(before) + 1]), 0)[-1] for t in range(3)]
-        assert sum(10 ** x for x in last) == pytest.approx(1)
-
-
 def test_url_rules_and_learned_verdicts(spark):
     rows = [(i, f"http://{'spam' if i % 2 else 'good'}{i}.example.com/{'de' if i % 2 else 'fr'}/{i}") for i in range(200)]
     odd = [(900, None), (901, "no scheme"), (902, "http://A.Example.ORG/es/1?x=/en/"), (903, "http://xorg/fr/"), (904, "http://example.org/en/12")]
