@@ -109,7 +109,8 @@ class Blocks(HTMLParser):
         if tag == "header" and any(o[0] == "article" for o in self.open):
             odds = 0.0
         for name, value in attrs:
-            if name in ("class", "id"):
+            # Names on the whole page tell what it has somewhere, not what all of it is.
+            if name in ("class", "id") and tag not in ("html", "body"):
                 odds += sum({NAME_ODDS.get(w, 0.0) for w in re.split(r"[^a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", value or "").lower())})
             elif name == "role":
                 odds += ROLES.get((value or "").lower(), 0.0)

@@ -140,6 +140,13 @@ def test_main_text_leaves_out_boilerplate():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<script>x</script>") == ""
 
 
+def test_names_on_the_whole_page_hide_nothing():
+    text = "This is a long sentence about the weather of today."
+    for name in ("has-sidebar", "menu-open", "page-navigation"):
+        for page in (f"<div><p>{text}</p></div>", f"<article><p>{text}</p></article>"):
+            assert html_text.main_text(f"<html id='{name}'><body class='{name}'>{page}</body></html>") == text
+
+
 def test_hidden_elements_without_end_tags_hide_only_themselves():
     text = "This is a long sentence about the weather of today."
     head = "<html><head><meta charset='utf-8'><title>Name</title>\n"
