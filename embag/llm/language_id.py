@@ -130,9 +130,11 @@ def with_language(docs: DataFrame, prototypes: dict[str, np.ndarray], text_col:
 def drop_unknown_language(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                           least_score: float = 0.05) -> DataFrame:
     """``docs`` without texts that have no letter or resemble no language of the corpus."""
-    judged = with_language(docs, learn_prototypes(docs, id_col, text_col, lang_col), text_col)
+    # The row is packed away, as its columns may have any name.
+    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
+    judged = with_language(rows, learn_prototypes(docs, id_col, text_col, lang_col))
     known = (F.col("language.lang") != UNKNOWN) & (F.col("language.score") >= least_score)
-    return judged.where(known).select(*(F.col(f"`{c}`") for c in docs.columns))
+    return judged.where(known).select("row.*")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,8 @@ DOT, GAP, OTHER = "\x01", "\x02", "\x03"
 LOCAL = f"[A-Za-z0-9._%+{DOT}-]"
 EMAIL = f"(?:(?<!{LOCAL})|\\G){LOCAL}++@[A-Za-z0-9-]++{DOT}[A-Za-z0-9{DOT}-]++"
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
-CARD = f"[0-9][0-9{GAP}]*[0-9]"
+# Separators stand only between digits, so this is a whole run; shorter ones have too few digits.
+CARD = f"[0-9][0-9{GAP}]{{11,}}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 SECRET = "(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{16,}+"
@@ -42,13 +43,25 @@ ASSIGNED = LEAD + "(?:\"[^\"\\n]{4,}+\"|'[^'\\n]{4,}+'|[^\\s\"'<>]{3,}[^\\s\"'<>
 # The first sign of a candidate that is one only for the name before it.
 SHORT = "short"
 SPAN = "struct<start:int,kind:int,end:int>"
+MATCH = "struct<start:int,end:int,match:string,before:string>"
+# Matches whose places are counted together.
+STRETCH = 256
 
 
 def _found(text: Column, pattern: str) -> Column:
-    """Matches from left to right: ``array<struct<start, end, match, before, after>>``, in code points."""
+    """Matches from left to right: ``array<struct<start, end, match, before>>``, in code points."""
     gaps = F.split(text, pattern, -1)
     pairs = F.zip_with(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), gaps, lambda m, g: F.struct(m.alias("m"), g.alias("g")))
-    empty = F.expr("CAST(array() AS array<struct<start:int,end:int,match:string,before:string>>)")
+    # Each step copies the list it adds to, so lists are short: first those of one stretch of
+    # matches, with places counted from its start, then the list of stretches.
+    stretches = lambda p: F.transform(F.sequence(F.lit(0), F.floor((F.size(p) - 1) / STRETCH).cast("int")), lambda i: F.slice(p, i * STRETCH + 1, STRETCH))
+    spans = F.flatten(F.flatten(F.transform(F.array(pairs), lambda p: _in_a_row(F.transform(stretches(p), _places)))))
+    # The last gap has no match after it.
+    return F.filter(spans, lambda s: s["match"].isNotNull())
+
+
+def _places(pairs: Column) -> Column:
+    """``struct<at, spans>``: the characters that these matches and gaps take, and the matches' places in them."""
 
     def add(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["g"])
@@ -56,9 +69,19 @@ def _found(text: Column, pattern: str) -> Column:
         span = F.struct(start.alias("start"), end.alias("end"), pair["m"].alias("match"), F.right(pair["g"], F.lit(40)).alias("before"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    spans = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("spans")), add, lambda s: s["spans"])
-    # The last gap has no match after it.
-    return F.filter(spans, lambda s: s["match"].isNotNull())
+    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.expr(f"CAST(array() AS array<{MATCH}>)").alias("spans")), add)
+
+
+def _in_a_row(stretches: Column) -> Column:
+    """The spans of each stretch, with places counted from the start of the first one."""
+
+    def add(state: Column, stretch: Column) -> Column:
+        moved = F.transform(stretch["spans"], lambda s: F.struct((s["start"] + state["at"]).alias("start"), (s["end"] + state["at"]).alias("end"),
+                                                                 s["match"].alias("match"), s["before"].alias("before")))
+        return F.struct((state["at"] + stretch["at"]).alias("at"), F.concat(state["spans"], F.array(moved)).alias("spans"))
+
+    begun = F.struct(F.lit(0).alias("at"), F.expr(f"CAST(array() AS array<array<{MATCH}>>)").alias("spans"))
+    return F.aggregate(stretches, begun, add, lambda s: s["spans"])
 
 
 def _luhn(digits: Column) -> Column:
@@ -226,10 +249,10 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
 def mask_personal_data(docs: DataFrame, text_col: str = "text", size_col: str | None = "n_chars") -> DataFrame:
     """``docs`` with each span replaced by its kind in square brackets, and ``size_col`` corrected.
 
-    Texts without personal data, null ones included, stay as they are.
+    Texts without personal data, null ones included, and all other columns stay as they are.
     """
     labels = F.array(*(F.lit(f"[{k.upper()}]") for k in KINDS))
-    text = F.col(text_col)
+    text = F.col("text")
 
     def put(state: Column, s: Column) -> Column:
         between = F.substring(text, state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
@@ -238,10 +261,12 @@ def mask_personal_data(docs: DataFrame, text_col: str = "text", size_col: str |
 
     begun = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
     masked = F.aggregate("found", begun, put, lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.length(text))))
-    rows = find_personal_data(docs, text_col).withColumn(text_col, F.when(F.size("found") > 0, masked).otherwise(text))
-    if size_col:
-        rows = rows.withColumn(size_col, F.when(F.size("found") > 0, F.length(text_col).cast("long")).otherwise(F.col(size_col)))
-    return rows.select(*(F.col(f"`{c}`") for c in docs.columns))
+    # The row is packed away, as its columns may have any name.
+    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
+    rows = rows.withColumn("found", all_spans(F.coalesce("text", F.lit("")), learn_secrets(docs, text_col)))
+    rows = rows.select("row", F.when(F.size("found") > 0, masked).alias("masked"))
+    new = {text_col: F.col("masked")} | ({size_col: F.length("masked").cast("long")} if size_col else {})
+    return rows.select(*(F.coalesce(new[c], F.col("row")[c]).alias(c) if c in new else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def _listed(spans: Column) -> Column:

@@ -65,6 +65,18 @@ def test_masks_replace_spans(docs):
     assert docs.columns == mask_personal_data(docs).columns
 
 
+def test_clashing_columns_stay(spark):
+    rows = spark.createDataFrame([("write to x@y.zz", "own", "mine", 1)], "text string, found string, row string, masked int")
+    assert mask_personal_data(rows).first().asDict() == {"text": "write to [EMAIL]", "found": "own", "row": "mine", "masked": 1}
+
+
+def test_time_grows_with_the_number_of_matches(spark):
+    # Copying the list of matches for each one would take an hour.
+    text = "411111111111 " * 200_000 + "x@y.zz 4111111111111111"
+    found = find_personal_data(spark.createDataFrame([(text,)], "text string")).first().found
+    assert [tuple(s) for s in found] == expected(text)
+
+
 def test_reliabilities_follow_agreement():
     voters = estimate_voters({"111": 90, "110": 10, "000": 880, "001": 20})
     assert voters.belief("111") > 0.9 > 0.1 > voters.belief("001")

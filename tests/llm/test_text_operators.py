@@ -85,6 +85,13 @@ def test_languages_on_unseen_texts(spark):
     assert language_id.learn_prototypes(known.limit(0)) == {}
 
 
+def test_language_filter_leaves_clashing_columns(spark):
+    rows = spark.createDataFrame([(i, "the cat sat on the mat", "en", "own", "mine") for i in range(3)] + [(9, "12 34", "en", "own", "mine")],
+                                 "doc_id long, text string, lang string, language string, row string")
+    kept = language_id.drop_unknown_language(rows).collect()
+    assert {r.doc_id for r in kept} == {0, 1, 2} and {(r.language, r.row) for r in kept} == {("own", "mine")}
+
+
 def test_pieces_equal_the_reference_and_decode_back(docs, texts):
     path = sentencepieces.default_model_path()
     reference = sentencepiece.SentencePieceProcessor(model_file=path)
