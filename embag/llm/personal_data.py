@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,16 +49,23 @@ MATCH = "struct<start:int,end:int,match:string,before:string>"
 STRETCH = 256
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out a single time, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _found(text: Column, pattern: str) -> Column:
     """Matches from left to right: ``array<struct<start, end, match, before>>``, in code points."""
-    gaps = F.split(text, pattern, -1)
-    pairs = F.zip_with(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), gaps, lambda m, g: F.struct(m.alias("m"), g.alias("g")))
     # Each step copies the list it adds to, so lists are short: first those of one stretch of
     # matches, with places counted from its start, then the list of stretches.
     stretches = lambda p: F.transform(F.sequence(F.lit(0), F.floor((F.size(p) - 1) / STRETCH).cast("int")), lambda i: F.slice(p, i * STRETCH + 1, STRETCH))
-    spans = F.flatten(F.flatten(F.transform(F.array(pairs), lambda p: _in_a_row(F.transform(stretches(p), _places)))))
-    # The last gap has no match after it.
-    return F.filter(spans, lambda s: s["match"].isNotNull())
+
+    def spans(t: Column) -> Column:
+        pairs = F.zip_with(F.regexp_extract_all(t, F.lit(pattern), F.lit(0)), F.split(t, pattern, -1), lambda m, g: F.struct(m.alias("m"), g.alias("g")))
+        # The last gap has no match after it.
+        return F.filter(F.flatten(_once(pairs, lambda p: _in_a_row(F.transform(stretches(p), _places)))), lambda s: s["match"].isNotNull())
+
+    return _once(text, lambda t: F.when(t.rlike(pattern), spans(t)).otherwise(F.expr(f"CAST(array() AS array<{MATCH}>)")))
 
 
 def _places(pairs: Column) -> Column:
@@ -98,15 +106,19 @@ def _spans(found: Column, kind: str) -> Column:
 
 def base_spans(text: Column) -> Column:
     """The spans of the fixed formats: ``array<struct<start, kind, end>>`` with kinds as places in ``KINDS``."""
-    plain = F.translate(text, DOT + GAP, OTHER * 2)
-    dotted = F.regexp_replace(plain, r"(?<=[A-Za-z0-9-])\.(?=[A-Za-z0-9-])", DOT)
-    joined = F.regexp_replace(plain, "(?<=[0-9])[ -](?=[0-9])", GAP)
     digits = lambda s: F.regexp_replace(s["match"], "[^0-9]", "")
-    return F.concat(
-        _spans(_found(dotted, EMAIL), "email"),
-        _spans(F.filter(_found(plain, IP), lambda s: s["match"].rlike(f"^{BYTE}(?:\\.{BYTE}){{3}}$")), "ip"),
-        _spans(F.filter(_found(joined, CARD), lambda s: F.when(F.length(digits(s)).between(12, 19), _luhn(digits(s))).otherwise(False)), "card"),
-        _spans(F.filter(_found(plain, PHONE), lambda s: F.length(digits(s)).between(9, 15)), "phone"))
+    none = F.expr(f"CAST(array() AS array<{SPAN}>)")
+
+    def spans(plain: Column) -> Column:
+        dotted = F.regexp_replace(plain, r"(?<=[A-Za-z0-9-])\.(?=[A-Za-z0-9-])", DOT)
+        joined = F.regexp_replace(plain, "(?<=[0-9])[ -](?=[0-9])", GAP)
+        return F.concat(
+            F.when(plain.contains("@"), _spans(_found(dotted, EMAIL), "email")).otherwise(none),
+            _spans(F.filter(_found(plain, IP), lambda s: s["match"].rlike(f"^{BYTE}(?:\\.{BYTE}){{3}}$")), "ip"),
+            _spans(F.filter(_found(joined, CARD), lambda s: F.when(F.length(digits(s)).between(12, 19), _luhn(digits(s))).otherwise(False)), "card"),
+            F.when(plain.contains("+"), _spans(F.filter(_found(plain, PHONE), lambda s: F.length(digits(s)).between(9, 15)), "phone")).otherwise(none))
+
+    return _once(F.translate(text, DOT + GAP, OTHER * 2), spans)
 
 
 def candidates(text: Column) -> Column:
