@@ -16,6 +16,12 @@ def argmax(logits) -> Column:
     return (F.array_position(logits, F.array_max(logits)) - 1).cast("bigint")
 
 
+def two_largest(logits) -> Column:
+    """The two largest logits, ``array<struct<value, place>>``; of equal ones the lower place comes first."""
+    falling = F.array_sort(F.transform(_col(logits), lambda x, i: F.struct((-x).alias("less"), i.alias("place"))))
+    return F.transform(F.slice(falling, 1, 2), lambda s: F.struct((-s["less"]).alias("value"), s["place"].cast("bigint").alias("place")))
+
+
 def logsumexp(logits) -> Column:
     """log(sum(exp(l))) computed with the maximum subtracted first, so it cannot overflow."""
     logits = _col(logits)

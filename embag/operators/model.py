@@ -10,7 +10,8 @@ Weights are stored as rows ``(tensor, row, vec)``: tensor 0 word table ``[V, D]`
 1 and 2 the n-gram tables ``[N, D]``, 3 ``W1 [H, 3D]``, 4 ``b1`` (one row), 5
 ``W2 [C, H]`` and 6 ``b2`` (one row). The size of a model is fixed by its parameters
 (vocabulary cap, bucket count, dimensions), never by the data it scores; small models
-are broadcast, larger ones are read by each Python worker from shared storage.
+are broadcast, larger ones are read by each Python worker from shared storage, and ones
+larger than a worker are scored slice by slice (``sliced_model``).
 """
 
 from __future__ import annotations
@@ -145,21 +146,23 @@ def numpy_to_weight_rows(arrays: dict[int, np.ndarray]):
             yield t, r, vec
 
 
+def pool(arrays: dict[int, np.ndarray], word_ids: np.ndarray, bigram_ids: np.ndarray, trigram_ids: np.ndarray) -> np.ndarray:
+    """Mean embeddings ``[B, 3D]`` in float64."""
+    sums = [arrays[t][ids].astype(np.float64).sum(axis=1) for t, ids in enumerate((word_ids, bigram_ids, trigram_ids))]
+    return np.concatenate(sums, axis=1) / float(word_ids.shape[1])
+
+
+def classify(arrays: dict[int, np.ndarray], pooled: np.ndarray) -> np.ndarray:
+    """Logits ``[B, C]`` of pooled vectors in float64."""
+    hidden = np.maximum(pooled @ arrays[3].astype(np.float64).T + arrays[4][0].astype(np.float64), 0.0)
+    return hidden @ arrays[5].astype(np.float64).T + arrays[6][0].astype(np.float64)
+
+
 def forward(arrays: dict[int, np.ndarray], word_ids: np.ndarray, bigram_ids: np.ndarray,
             trigram_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pooled vectors ``[B, 3D]`` and logits ``[B, C]`` in float64."""
-    length = word_ids.shape[1]
-    pooled = np.concatenate(
-        [
-            arrays[0][word_ids].astype(np.float64).sum(axis=1),
-            arrays[1][bigram_ids].astype(np.float64).sum(axis=1),
-            arrays[2][trigram_ids].astype(np.float64).sum(axis=1),
-        ],
-        axis=1,
-    ) / float(length)
-    hidden = np.maximum(pooled @ arrays[3].astype(np.float64).T + arrays[4][0].astype(np.float64), 0.0)
-    logits = hidden @ arrays[5].astype(np.float64).T + arrays[6][0].astype(np.float64)
-    return pooled, logits
+    pooled = pool(arrays, word_ids, bigram_ids, trigram_ids)
+    return pooled, classify(arrays, pooled)
 
 
 def _list_column(values: np.ndarray):

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from embag.functions.logits import argmax
 from embag.functions.text import tokenize
 from embag.operators import encode as enc
-from embag.operators.model import ModelSpec, score_features, weights_to_numpy
+from embag.operators.model import MODEL_BROADCAST_LIMIT, ModelSpec, score_features, weights_to_numpy
+from embag.operators.sliced_model import score_in_slices
+from embag.sources.model_store import ModelSource
 
 
 def text_features(df: DataFrame, vocab: DataFrame, spec: ModelSpec, key: str, text_col: str = "text",
@@ -26,9 +28,15 @@ def text_features(df: DataFrame, vocab: DataFrame, spec: ModelSpec, key: str, te
 
 
 def logits_of(features: DataFrame, weights, spec: ModelSpec, keys: list[str],
-              outputs: tuple[str, ...] = ("logits",)) -> DataFrame:
-    """Forward pass. ``weights`` is a weight table (gathered and broadcast after its size
-    is checked) or a model source that workers load from storage."""
+              outputs: tuple[str, ...] = ("logits",), limit: int = MODEL_BROADCAST_LIMIT) -> DataFrame:
+    """Forward pass. ``weights`` is a weight table (gathered and broadcast) or a model source
+    that workers load from storage. A stored model above ``limit`` bytes is scored slice by slice."""
+    if spec.nbytes() > limit:
+        table = weights
+        if isinstance(weights, ModelSource) and weights.weight_folder:
+            table = features.sparkSession.read.parquet(weights.weight_folder)
+        if isinstance(table, DataFrame):
+            return score_in_slices(features, table, spec, keys, outputs, limit)
     if isinstance(weights, DataFrame):
         weights = weights_to_numpy(weights, spec)
     return score_features(features, weights, spec, keys, outputs)
