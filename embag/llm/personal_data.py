@@ -289,6 +289,8 @@ def _listed(spans: Column) -> Column:
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data: counts per format, a digest of the formats' spans, and all spans."""
     rows = find_personal_data(input_table(spark, data_dir, "documents", "doc_id", "text"))
-    counts = [F.size(F.filter("found", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{k}") for i, k in enumerate(BASE_KINDS)]
+    # The function given to ``filter`` takes the span alone: a second argument would be its place in the list.
+    of_kind = lambda i: F.filter("found", lambda s: s["kind"] == i)
+    counts = [F.size(of_kind(i)).cast("long").alias(f"n_{k}") for i, k in enumerate(BASE_KINDS)]
     base = F.filter("found", lambda s: s["kind"] < len(BASE_KINDS))
     return rows.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("found")).alias("spans"))

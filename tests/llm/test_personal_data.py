@@ -1,10 +1,11 @@
 """Personal data against a brute-force search in Python. All names, numbers and keys are made up."""
 
+import hashlib
 import re
 
 import pytest
 
-from embag.llm.personal_data import BASE_KINDS, KINDS, estimate_voters, find_personal_data, mask_personal_data
+from embag.llm.personal_data import BASE_KINDS, KINDS, document_personal_data, estimate_voters, find_personal_data, mask_personal_data
 
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
@@ -43,6 +44,15 @@ def test_formats_match_python(docs):
         assert [tuple(s) for s in row.found if s.kind < 4] == expected(row.text), row.text[:80]
 
 
+def test_counts_and_digest_per_document(spark, docs, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = document_personal_data(spark, str(tmp_path)).where("doc_id IS NOT NULL").collect()
+    rows = {(r.doc_id, *r[1:6]) for r in found}
+    spans = {i: expected(t) for i, t in enumerate(TEXTS)}
+    listed = {i: ",".join(f"{KINDS[k]}:{start}:{end}" for start, k, end in s) for i, s in spans.items()}
+    assert rows == {(i, *(sum(k == kind for _, k, _ in s) for kind in range(4)), hashlib.sha256(listed[i].encode()).hexdigest()) for i, s in spans.items()}
+
+
 def test_secrets_are_told_from_long_words(docs):
     found = {r.text: [r.text[s.start:s.end] for s in r.found if s.kind == 4] for r in find_personal_data(docs).collect()}
     assert [found[f'set token = "{k}" now'] for k in KEYS] == [[k] for k in KEYS]
