@@ -156,6 +156,32 @@ def test_rounds_bound_a_shard_and_learn(spark, tmp_path, small_spec):
     assert not list((tmp_path / "rounds").glob("dealt-*"))
 
 
+def test_tasks_average_their_shards(spark, tmp_path, small_spec):
+    train = _with_ngrams(_separable(spark, 600, 1), small_spec)
+    s = training.TrainSettings(batch_size=16, learning_rate=0.05, seed=4, shard_rows=100)
+    found = {}
+    for tasks in (2, 6):
+        result = training.fit(train, None, small_spec, training.with_settings(s, round_tasks=tasks), str(tmp_path / str(tasks)))
+        assert result.step_losses.select("shard").distinct().count() == 6
+        found[tasks] = load_arrays(result.best_dir)
+    for t in found[2]:
+        assert np.allclose(found[2][t], found[6][t], atol=1e-5)
+
+
+def test_a_task_stores_one_set_of_rows():
+    rng = np.random.default_rng(5)
+    model, s = training.init_weights(SPEC, 2), training.TrainSettings(batch_size=3, seed=9)
+    words, shard = rng.integers(0, 7, (40, 4)), np.repeat([0, 2, 5], [10, 17, 13])
+    batch = pa.RecordBatch.from_pydict({"shard": pa.array(shard, pa.int32()), "label_id": pa.array(rng.integers(0, 3, 40)),
+                                        "word_ids": pa.array(words.tolist(), pa.list_(pa.int32()))})
+    together = _rows_of(pa.Table.from_batches(list(training.train_shards(lambda: model, [batch.slice(0, 12), batch.slice(12)], SPEC, s, 1))))
+    apart = [_rows_of(training.train_shard(model, pa.Table.from_batches([batch.filter(pa.array(shard == k))]), SPEC, s, 1, k)) for k in (0, 2, 5)]
+    for key, (vec, weight) in together.items():
+        own = [a[key] for a in apart if key in a]
+        assert weight == sum(w for _, w in own)
+        assert np.allclose(vec, sum(v * w for v, w in own) / weight, atol=1e-6)
+
+
 def test_no_rows_leave_the_first_model(spark, tmp_path, small_spec):
     none = _with_ngrams(_separable(spark, 3, 1), small_spec).limit(0)
     found = training.fit(none, None, small_spec, training.TrainSettings(seed=3), str(tmp_path / "none"))
