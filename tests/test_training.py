@@ -182,6 +182,20 @@ def test_a_task_stores_one_set_of_rows():
         assert np.allclose(vec, sum(v * w for v, w in own) / weight, atol=1e-6)
 
 
+def test_tasks_store_their_rows_whole_and_once(spark, tmp_path):
+    models = [training.init_weights(SPEC, seed) for seed in (1, 2)]
+    row = lambda tensor, at, vec, weight: training._block("w", tensor, [at], training._list_of_floats(vec[None]), [weight])
+    # The second task is repeated, and a third one failed while it wrote.
+    for name, model, weight in (("part-0", models[0], 1.0), ("part-1", models[1], 3.0), ("part-1", models[1], 3.0)):
+        training.store_rows([row(0, 2, model[0][2], weight), row(3, 1, model[3][1], weight)], str(tmp_path / "tasks"), name)
+    (tmp_path / "tasks" / "_unfinished").write_bytes(b"PAR1")
+    training.average_tasks(spark, str(tmp_path / "tasks"), SPEC, str(tmp_path / "mean"))
+    found = {(r.tensor, r.row): r.vec for r in spark.read.parquet(str(tmp_path / "mean")).collect()}
+    assert found.keys() == {(0, 2), (3, 1)}
+    for (t, r), vec in found.items():
+        assert np.allclose(vec, (models[0][t][r] + 3 * models[1][t][r]) / 4, atol=1e-6)
+
+
 def test_no_rows_leave_the_first_model(spark, tmp_path, small_spec):
     none = _with_ngrams(_separable(spark, 3, 1), small_spec).limit(0)
     found = training.fit(none, None, small_spec, training.TrainSettings(seed=3), str(tmp_path / "none"))
