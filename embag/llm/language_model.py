@@ -128,7 +128,8 @@ class Model(NamedTuple):
                 logit += self.odds[own] * weight[gate]
             logit = np.clip(logit, -12, 12)
             logit += self.refined[gate, _bucket(logit)]
-            wrong = np.logaddexp(np.float32(0), np.where(bits == 1, -logit, logit).astype(np.float32))
+            # The logit is small enough for a plain exponential, which is much faster than logaddexp.
+            wrong = np.log1p(np.exp(np.where(bits == 1, -logit, logit)))
             found[start:start + (1 << 14)] = wrong.reshape(-1, 8).sum(axis=1, dtype=float) / math.log(2)
         return found
 
@@ -188,14 +189,14 @@ def bit_counts(texts: DataFrame, text_col: str = "text") -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros((2, SLOTS), np.float32)
+        flat = seen.reshape(-1)
         for run in _runs(batches, 0):
             distinct, times = np.unique(windows([tokens_of(t) for t in run.column(0)])[0], return_counts=True)
             for start in range(0, len(distinct), 1 << 17):
                 slots, bits = bit_slots(distinct[start:start + (1 << 17)])
-                often = np.repeat(times[start:start + (1 << 17)], 8)
-                for i, (low, size) in enumerate(zip(STARTS, TABLE_BITS, strict=True)):
-                    places = slots[i] - low + (bits.astype(np.int64) << size)
-                    seen[:, low:low + (1 << size)] += np.bincount(places, often, 2 << size).reshape(2, -1)
+                often, value = np.repeat(times[start:start + (1 << 17)], 8).astype(np.float32), bits.astype(np.int64) * SLOTS
+                for own in slots:
+                    np.add.at(flat, own + value, often)
         starts = [at for at in range(0, SLOTS, BLOCK) if seen[:, at:at + BLOCK].any()]
         packed = [zstandard.compress(seen[:, at:at + BLOCK].astype(np.int64).tobytes(), 1) for at in starts]
         part = np.full(len(starts), TaskContext.get().partitionId(), np.int32)
