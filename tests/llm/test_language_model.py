@@ -94,3 +94,15 @@ def test_base_and_held_out_scores(spark, monkeypatch):
         scores = {r.doc_id: r.bits_per_byte for r in found}
         assert scores[902] > 2 * max(scores[i] for i in range(0, 200, 4))
     assert lm.score_texts(docs.limit(0)).count() == 0
+
+
+def test_every_text_shapes_the_mixer(spark, monkeypatch):
+    """Far more texts than any draw would take, learned over several tables and merges."""
+    texts = made_up(random.Random(4), 1500)
+    monkeypatch.setattr(lm, "HELD_WINDOWS", 1000)
+    monkeypatch.setattr(lm, "MERGED", 2)
+    found = lm.learn_model(spark.createDataFrame([(t,) for t in texts], "text string").repartition(5))
+    whole = lm.fit_mixer(plain_model(texts), lm.windows([split(t) for t in texts])[0])
+    assert np.array_equal(found.odds, whole.odds)
+    assert found.weights == pytest.approx(whole.weights, abs=2e-4)
+    assert found.refined == pytest.approx(whole.refined, abs=2e-4)
