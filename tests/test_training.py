@@ -1,6 +1,8 @@
 """Training: one step against brute-force gradients, streamed shards against shards
 trained alone, reproducibility and held-out accuracy on made-up separable data."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -9,7 +11,8 @@ from pyspark.sql import functions as F
 from embag.functions.ngrams import numpy_ngram_ids
 from embag.operators import training
 from embag.operators.model import ModelSpec, forward, score_features
-from embag.sources.model_store import ModelSource, load_arrays
+from embag.sources.model_bundle import ModelBundle, load_model_bundle, save_model_bundle
+from embag.sources.model_store import ModelSource, load_arrays, save_arrays
 
 SPEC = ModelSpec(n_words=7, n_classes=3, embed_dim=3, hidden_size=4, ngram_size=5, max_len=4)
 
@@ -200,3 +203,21 @@ def test_no_rows_leave_the_first_model(spark, tmp_path, small_spec):
     none = _with_ngrams(_separable(spark, 3, 1), small_spec).limit(0)
     found = training.fit(none, None, small_spec, training.TrainSettings(seed=3), str(tmp_path / "none"))
     assert found.step_losses is None and np.array_equal(load_arrays(found.best_dir)[3], training.init_weights(small_spec, 3)[3])
+
+
+def test_tasks_save_the_trained_weights_themselves(spark, tmp_path):
+    """A bundle holds the trained arrays alone, whatever lay in its folder, and no row of them passes through Spark's writer."""
+    words = spark.createDataFrame([("[PAD]", 0), ("[UNK]", 1)], "word string, word_id long")
+    labels = spark.createDataFrame([(0, "a"), (1, "b"), (2, "c")], "label_id long, label string")
+    for seed, spec in ((1, replace(SPEC, ngram_size=50)), (2, SPEC)):
+        trained = save_arrays(training.init_weights(spec, seed), str(tmp_path / f"trained-{seed}"))
+        bundle = ModelBundle(training.weights_frame(spark, trained, spec), words, labels, spec, array_folder=trained)
+        save_model_bundle(bundle, str(tmp_path / "model"))
+    saved = load_model_bundle(spark, str(tmp_path / "model"))
+    assert saved.weights.count() == sum(rows for rows, _ in SPEC.shapes().values())
+    for t, expected in load_arrays(trained).items():
+        np.testing.assert_array_equal(saved.model_source().load()[t], expected)
+        rows = saved.weights.where(F.col("tensor") == t).orderBy("row").collect()
+        np.testing.assert_array_equal(np.array([r.vec for r in rows], np.float32), expected)
+    files = [f.name for f in (tmp_path / "model" / "weights").glob("*.parquet")]
+    assert sum(name.startswith("block-") for name in files) == len(SPEC.shapes())
