@@ -205,6 +205,24 @@ def test_no_rows_leave_the_first_model(spark, tmp_path, small_spec):
     assert found.step_losses is None and np.array_equal(load_arrays(found.best_dir)[3], training.init_weights(small_spec, 3)[3])
 
 
+def test_rows_beyond_one_block_take_the_same_adam_steps():
+    """All rows of a step change as if each was updated alone, also after the arrays have grown."""
+    s = training.TrainSettings(learning_rate=0.01)
+    rng = np.random.default_rng(5)
+    source = rng.standard_normal((5000, 64)).astype(np.float32)
+    used = training._UsedRows(source, s)
+    m, v, expected = np.zeros(source.shape), np.zeros(source.shape), source.astype(np.float64)
+    for step, ids in enumerate([np.arange(0, 900), np.arange(300, 4800, 2), np.arange(100, 5000)], start=1):
+        g = rng.standard_normal((len(ids), 64)).astype(np.float32)
+        m[ids] = s.beta1 * m[ids] + (1 - s.beta1) * g
+        v[ids] = s.beta2 * v[ids] + (1 - s.beta2) * g.astype(np.float64) ** 2
+        expected[ids] -= s.learning_rate * (m[ids] / (1 - s.beta1 ** step)) / (np.sqrt(v[ids] / (1 - s.beta2 ** step)) + s.eps)
+        slots = used.local(ids)
+        used.adam(slots, used.fetch("vals", slots), g, step)
+    assert used.n == 5000
+    np.testing.assert_allclose(used.vals[:used.n], expected[used.ids[:used.n]], rtol=0, atol=1e-5)
+
+
 def test_tasks_save_the_trained_weights_themselves(spark, tmp_path):
     """A bundle holds the trained arrays alone, whatever lay in its folder, and no row of them passes through Spark's writer."""
     words = spark.createDataFrame([("[PAD]", 0), ("[UNK]", 1)], "word string, word_id long")
